@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters that force a field of the row text into double quotes.
-NEEDS_QUOTES = r'[,()"\\\s]'
+NEEDS_QUOTES = r'[,()"\\ \t\n\x0B\f\r]'
 SUM_TYPE = "decimal(38,0)"
 
 
