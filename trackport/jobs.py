@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackport.operators import chunking, graph, hierarchy, profiling
 from trackport.plans import export, files, fingerprint, reconcile
 from trackport.session import scratch_path
+from trackport.streaming import incremental
 from trackport.sources.catalog import keyed, post_schema, pre_schema
 from trackport.sources.tables import load_tracker, read_table
 
@@ -323,3 +324,49 @@ def migration_marker_state(spark: SparkSession, root: str) -> DataFrame:
 def ordered_table_md5(spark: SparkSession, root: str) -> DataFrame:
     from trackport.plans.ordered_digest import ordered_table_md5 as build
     return build(spark, keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_dirs(spark: SparkSession, state_dir: str | None) -> tuple[str, str]:
+    base = (state_dir or scratch_path(spark, "stream")).rstrip("/")
+    return f"{base}/store", f"{base}/checkpoint"
+
+
+def daily_link_counts_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """New links per day and exact type, maintained as the link table streams in."""
+    store, ckpt = _stream_dirs(spark, state_dir)
+    links = incremental.stream_table(spark, root, "liaison", max_files_per_trigger=max_files_per_trigger)
+    incremental.run_to_store(incremental.daily_link_counts(links), store, ckpt)
+    return incremental.daily_link_counts_result(spark, store)
+
+
+def daily_article_changes_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Header changes per day and mission, the header table streaming in, folders static."""
+    store, ckpt = _stream_dirs(spark, state_dir)
+    articles = incremental.stream_table(spark, root, "article", max_files_per_trigger=max_files_per_trigger)
+    folder = read_table(spark, root, "folder")
+    incremental.run_to_store(incremental.daily_article_changes(articles, folder), store, ckpt)
+    return incremental.daily_article_changes_result(spark, store)
+
+
+def link_lists_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Successor, predecessor and association lists kept current as links stream in."""
+    store, ckpt = _stream_dirs(spark, state_dir)
+    links = incremental.stream_table(spark, root, "liaison", max_files_per_trigger=max_files_per_trigger)
+    incremental.run_to_store(incremental.link_lists(links), store, ckpt)
+    return incremental.link_lists_result(spark, store)
+
+
+def fingerprint_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running row count and checksum of the link table and its migrated copy as they load."""
+    store, ckpt = _stream_dirs(spark, state_dir)
+    tables = {name: incremental.stream_table(spark, root, name, max_files_per_trigger=max_files_per_trigger)
+              for name in ("liaison", "mig_liaison")}
+    incremental.run_to_store(incremental.running_fingerprints(tables), store, ckpt)
+    return incremental.fingerprint_result(spark, store)

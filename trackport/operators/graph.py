@@ -1,7 +1,8 @@
 """Graph jobs over the link table: dependency closure, cycles, clusters, critical paths.
 
-All are iterative DataFrame joins with a checkpoint per round (lineage stays
-short and a lost executor repeats one round). Repeated links count once.
+All are iterative DataFrame joins; each round is one job that writes its table
+to the checkpoint folder (lineage stays short and a lost executor repeats one
+round) and observes the loop's stop condition while writing. Repeated links count once.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackport.operators.links import association_edges, dependency_edges
-from trackport.session import materialize
+from trackport.session import materialize, release, write_table
 
 MAX_ROUNDS = 10_000
 
@@ -27,22 +28,32 @@ def dependency_closure(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     previous round by one edge and keeps the pairs not seen before, so a pair is
     first found at its smallest hop count and every round does new work only.
     """
-    edges = materialize(_edges(liaison))
-    reach = materialize(edges.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"),
-                                     F.lit(1).alias("hops")))
-    frontier = reach
+    edges = materialize(_edges(liaison), "edges")
+    frontier = edges.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"),
+                            F.lit(1).alias("hops"))
+    levels = [frontier]
+    spark = liaison.sparkSession
     for _ in range(max_rounds):
+        reach = _union(levels)
         step = (frontier.join(edges, frontier.descendant == edges.src)
                 .select("ancestor", F.col("dst").alias("descendant"), (F.col("hops") + 1).alias("hops"))
                 .dropDuplicates(["ancestor", "descendant"]))
-        new = materialize(step.join(reach, ["ancestor", "descendant"], "left_anti"))
-        if new.isEmpty():
+        new, stats, _ = write_table(step.join(reach, ["ancestor", "descendant"], "left_anti"),
+                                    "closure", {"n": F.count(F.lit(1))})
+        if not stats.get("n"):
             return reach.select("ancestor", "descendant", F.col("hops").cast("int"))
-        reach = materialize(reach.unionByName(new))
+        levels.append(new)
         frontier = new
     raise RuntimeError(f"dependency closure did not finish within {max_rounds} rounds")
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def cycles_from_closure(closure: DataFrame) -> DataFrame:
     """(id, component, cycle_size) for ids on a cycle, from the closure's mutually reachable pairs."""
     a = closure.select(F.col("ancestor").alias("x"), F.col("descendant").alias("y"))
@@ -66,9 +77,10 @@ def association_components(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     label, which roughly halves the distance labels still have to travel.
     """
     pairs = association_edges(liaison).select(F.col("id").alias("src"), F.col("other").alias("dst"))
-    edges = materialize(pairs.filter(F.col("src") != F.col("dst")).distinct())
-    nodes = pairs.select(F.col("src").alias("id")).distinct()
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
+    edges = materialize(pairs.filter(F.col("src") != F.col("dst")).distinct(), "edges")
+    labels = pairs.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label"))
+    previous = None
+    spark = liaison.sparkSession
     for _ in range(max_rounds):
         via = (edges.join(labels, edges.src == labels.id)
                .select(F.col("dst").alias("id"), F.col("label")))
@@ -76,11 +88,15 @@ def association_components(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         hop = stepped.select(F.col("id").alias("h_id"), F.col("label").alias("h_label"))
         jumped = (stepped.join(hop, stepped.label == hop.h_id, "left")
                   .select("id", F.least("label", F.coalesce("h_label", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
+        old = labels.select(F.col("id").alias("o_id"), F.col("label").alias("old"))
+        compared = jumped.join(old, jumped.id == old.o_id, "left").select(
+            "id", "label", F.coalesce(F.col("label") != F.col("old"), F.lit(True)).alias("moved"))
+        written, stats, path = write_table(compared, "clusters",
+                                           {"moved": F.sum(F.col("moved").cast("int"))})
+        release(spark, previous)
+        previous = path
+        labels = written.select("id", "label")
+        if not stats.get("moved"):
             sizes = labels.groupBy(F.col("label").alias("component")).agg(
                 F.count(F.lit(1)).alias("size"))
             return (labels.join(sizes, labels.label == sizes.component)
@@ -110,9 +126,10 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
     blocked = (closure.join(on_cycle, closure.ancestor == on_cycle.c, "left_semi")
                .select(F.col("descendant").alias("b")).distinct())
     dag = edges.join(blocked, edges.src == blocked.b, "left_anti")
-    dag = materialize(dag.join(blocked, dag.dst == blocked.b, "left_anti"))
-    best = materialize(tasks.select("node", "hours", F.col("hours").alias("chain_hours"),
-                                    F.lit(1).alias("chain_length")))
+    dag = materialize(dag.join(blocked, dag.dst == blocked.b, "left_anti"), "dag")
+    best = tasks.select("node", "hours", F.col("hours").alias("chain_hours"), F.lit(1).alias("chain_length"))
+    previous = None
+    spark = liaison.sparkSession
     for _ in range(max_rounds):
         prev = best.select(F.col("node").alias("p"), F.col("chain_hours").alias("p_hours"),
                            F.col("chain_length").alias("p_len"))
@@ -124,13 +141,16 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
             (F.col("hours") + F.col("o.p_hours") > F.col("chain_hours"))
             | ((F.col("hours") + F.col("o.p_hours") == F.col("chain_hours"))
                & (F.col("o.p_len") + 1 > F.col("chain_length"))))
-        updated = materialize(nxt.select(
+        updated = nxt.select(
             "node", "hours",
             F.when(better, F.col("hours") + F.col("o.p_hours")).otherwise(F.col("chain_hours")).alias("chain_hours"),
             F.when(better, F.col("o.p_len") + 1).otherwise(F.col("chain_length")).alias("chain_length"),
-            better.alias("_changed")))
-        best = updated.drop("_changed")
-        if updated.filter("_changed").limit(1).count() == 0:
+            better.alias("_better"))
+        written, stats, path = write_table(updated, "paths", {"better": F.sum(F.col("_better").cast("int"))})
+        best = written.drop("_better")
+        release(spark, previous)
+        previous = path
+        if not stats.get("better"):
             break
     else:
         raise RuntimeError(f"critical paths did not settle within {max_rounds} rounds")

@@ -4,8 +4,9 @@ Every folder points to at most one next folder (its parent, or the parent the
 path climb may take). The chain of a folder is found by *pointer jumping*:
 after round k each folder holds the first 2^k folders of its chain and a
 pointer 2^k steps ahead, and one self-join doubles both. A tree of depth D is
-resolved in about log2(D) + 1 joins instead of D. Each round is checkpointed,
-so lineage stays short and a lost executor only repeats one round.
+resolved in about log2(D) + 1 joins instead of D. Each round is one job that
+writes its table to the checkpoint folder (lineage stays short, a lost executor
+only repeats one round) and observes the loop's stop condition while writing.
 
 A chain that would visit a folder twice is a cycle; it is detected exactly (a
 repeated id in the held prefix) and such chains stop growing, so the loop
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackport.functions.expressions import CLIMBABLE_PREFIX, is_false, is_true
-from trackport.session import materialize
+from trackport.session import release, write_table
 
 
 class FolderCycleError(RuntimeError):
@@ -37,17 +38,10 @@ def walk_chains(nodes: DataFrame, payload: tuple[str, ...] = (), max_rounds: int
     enough to contain a repeated id.
     """
     entry = F.struct(F.col("node").alias("id"), *[F.col(p) for p in payload])
-    state = materialize(nodes.select(
-        "node", F.col("nxt").alias("jump"), F.array(entry).alias("seg"),
-        F.lit(False).alias("cyclic")))
-    has_cycle = False
+    state = nodes.select("node", F.col("nxt").alias("jump"), F.array(entry).alias("seg"),
+                         F.lit(False).alias("cyclic"))
+    previous = None
     for _ in range(max_rounds):
-        stats = state.agg(
-            F.sum(F.when(F.col("jump").isNotNull() & ~F.col("cyclic"), 1).otherwise(0)).alias("open"),
-            F.max(F.col("cyclic").cast("int")).alias("cyc")).first()
-        has_cycle = bool(stats["cyc"] or 0)
-        if not stats["open"]:
-            return state, has_cycle
         growing = state.filter(F.col("jump").isNotNull() & ~F.col("cyclic"))
         settled = state.filter(F.col("jump").isNull() | F.col("cyclic"))
         right = state.select(F.col("node").alias("r_node"), F.col("jump").alias("r_jump"),
@@ -58,7 +52,13 @@ def walk_chains(nodes: DataFrame, payload: tuple[str, ...] = (), max_rounds: int
         grown = joined.select("node", F.col("r_jump").alias("jump"), seg.alias("seg"))
         ids = F.transform(F.col("seg"), lambda x: x["id"])
         grown = grown.withColumn("cyclic", F.size(F.array_distinct(ids)) < F.size(ids))
-        state = materialize(settled.unionByName(grown))
+        state, stats, path = write_table(settled.unionByName(grown), "chains", {
+            "open": F.sum(F.when(F.col("jump").isNotNull() & ~F.col("cyclic"), 1).otherwise(0)),
+            "cyc": F.max(F.col("cyclic").cast("int"))})
+        release(state.sparkSession, previous)
+        previous = path
+        if not stats.get("open"):
+            return state, bool(stats.get("cyc") or 0)
     raise RuntimeError(f"folder chains did not resolve within {max_rounds} rounds")
 
 

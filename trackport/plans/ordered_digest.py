@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackport.functions.digest import row_md5
-from trackport.session import materialize
+from trackport.session import checkpoint_dir
 
 _CTX_BYTES = 128  # larger than OpenSSL's MD5_CTX (92 bytes)
 
@@ -84,8 +84,11 @@ def _continue(carry: tuple[tuple[str, str], bytes] | None):
 
 def ordered_digests(spark: SparkSession, digests: DataFrame) -> dict[tuple[str, str], str]:
     """Ordered MD5 per (side, table_name) of ``digests`` (side, table_name, id, row_md5)."""
-    ordered = materialize(digests.orderBy("side", "table_name", "id", "row_md5")
-                          .select("side", "table_name", "row_md5"))
+    # A reliable checkpoint keeps the sorted partitions in order (a table read
+    # back from files may pack its files in another order).
+    checkpoint_dir(spark)
+    ordered = (digests.orderBy("side", "table_name", "id", "row_md5")
+               .select("side", "table_name", "row_md5").checkpoint(eager=True))
     rdd = ordered.rdd
     sc = spark.sparkContext
     finished: dict[tuple[str, str], bytes] = {}

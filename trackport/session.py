@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings every trackport job benefits from. Adaptive execution re-plans joins
 # from runtime sizes (a shuffle join becomes a broadcast join only when the
@@ -56,11 +56,35 @@ def scratch_path(spark: SparkSession, kind: str) -> str:
     return f"{base}/trackport-{kind}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+def write_table(df: DataFrame, kind: str = "round",
+                metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict, str]:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Iterative jobs call this once per round so that a lost executor only
-    recomputes the last round, and the plan does not grow with the rounds.
+    This cuts lineage: iterative jobs write each round once, so a lost executor
+    only repeats the last round and the plan does not grow with the rounds.
+    ``metrics`` are aggregates observed while the table is written (no extra
+    job), returned as a dict; the written path is returned for ``release``.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, kind)
+    observed: dict = {}
+    if metrics:
+        observation = Observation(f"trackport_{kind}")
+        df = df.observe(observation, *[c.alias(name) for name, c in metrics.items()])
+        df.write.parquet(path)
+        observed = observation.get
+    else:
+        df.write.parquet(path)
+    return spark.read.parquet(path), observed, path
+
+
+def release(spark: SparkSession, path: str | None) -> None:
+    """Delete a table that ``write_table`` wrote earlier in the same job run."""
+    if path:
+        from trackport.sinks.fs import FileStore
+        FileStore(spark, path).remove_own_folder(path)
+
+
+def materialize(df: DataFrame, kind: str = "table") -> DataFrame:
+    """Write ``df`` under the checkpoint folder and return the table read back."""
+    return write_table(df, kind)[0]
