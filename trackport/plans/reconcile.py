@@ -383,18 +383,30 @@ def reconcile_empty_as_null(spark: SparkSession, pre: Mapping[str, DataFrame],
 
 
 def sampled_row_diff_rate(pre: Mapping[str, DataFrame], post: Mapping[str, DataFrame],
-                          rate: float = 0.1, seed: str = "trackport") -> DataFrame:
+                          rate: float = 0.1, seed: str = "trackport",
+                          min_sample: int = 20_000) -> DataFrame:
     """(table_name, approx_changed_share, sampled_ids) from a hash sample of ids.
 
-    An id is sampled when a hash of the id (and a seed) falls below ``rate``,
-    so both sides keep the same ids and every row of a sampled id; the filter
-    runs before the comparison's shuffle.
+    An id is sampled when a hash of the id (and a seed) falls below the table's
+    rate, so both sides keep the same ids and every row of a sampled id; the
+    filter runs before the comparison's shuffle. ``rate`` is the rate for large
+    tables. A table too small to give ``min_sample`` ids at that rate is sampled
+    at the rate that does (all ids when it has fewer), since a few hundred
+    sampled ids cannot bound the error; the saving matters only for large tables.
     """
     buckets = 1 << 24
-    chosen = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(buckets)) < F.lit(int(rate * buckets))
     names = keyed_pairs(pre, post)
-    a = schema_digests({n: pre[n].filter(chosen) for n in names if n in pre})
-    b = schema_digests({n: post[n].filter(chosen) for n in names if n in post})
+    frames_a, frames_b = [], []
+    for n in names:
+        size = max(pre[n].count() if n in pre else 0, post[n].count() if n in post else 0, 1)
+        table_rate = min(1.0, max(rate, min_sample / size))
+        chosen = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(buckets))
+                  < F.lit(int(round(table_rate * buckets))))
+        if n in pre:
+            frames_a.append(keyed_digests(n, pre[n].filter(chosen)))
+        if n in post:
+            frames_b.append(keyed_digests(n, post[n].filter(chosen)))
+    a, b = _union_all(frames_a), _union_all(frames_b)
     changed = diff_digests(a, b).groupBy("table_name").agg(F.count(F.lit(1)).alias("changed"))
     ids = (a.select("table_name", "key").unionByName(b.select("table_name", "key")).distinct()
            .groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_ids")))
@@ -405,6 +417,13 @@ def sampled_row_diff_rate(pre: Mapping[str, DataFrame], post: Mapping[str, DataF
                     F.col("sampled_ids").cast("bigint")))
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def migration_marker_state(migration_log: DataFrame, marker: str = MARKER_LOG_ID) -> DataFrame:
     """(n_markers, last_marked_at, phase): how a log-based tool would read the run phase."""
     marks = migration_log.filter(F.col("id") == F.lit(marker))
