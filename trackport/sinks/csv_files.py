@@ -11,6 +11,7 @@ driver-side writing. The Spark driver then only renames part files into place.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from trackport.sinks.fs import FileStore
 
+RENAME_THREADS = 16
+
 # A field is quoted when it holds a comma, a double quote, CR or LF.
 CSV_SPECIAL = '[,"\r\n]'
 
@@ -63,18 +66,22 @@ def write_named_files(lines: DataFrame, out_dir: str, order: Sequence[Column],
      .sortWithinPartitions(F.col("file_name"), *order)
      .select("file_name", "line")
      .write.partitionBy("file_name").option("lineSep", line_sep).text(staging))
-    written = []
-    for folder in fs.list(staging):
+    def place(folder: str) -> str | None:
         leaf = folder.rstrip("/").rsplit("/", 1)[-1]
         if not leaf.startswith("file_name="):
-            continue
+            return None
         name = unquote(leaf[len("file_name="):])
         parts = [p for p in fs.list(folder) if p.rsplit("/", 1)[-1].startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
         target = f"{out_dir.rstrip('/')}/{name}"
         fs.replace(parts[0], target)
-        written.append(target)
+        return target
+
+    # Renames are metadata calls; many files (sparse keys give many empty
+    # windows) are placed by a pool of threads on the Spark driver.
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        written = [t for t in pool.map(place, fs.list(staging)) if t is not None]
     fs.remove_own_folder(staging)
     return sorted(written)
 
