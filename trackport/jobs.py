@@ -370,3 +370,18 @@ def fingerprint_stream(spark: SparkSession, root: str, state_dir: str | None = N
               for name in ("liaison", "mig_liaison")}
     incremental.run_to_store(incremental.running_fingerprints(tables), store, ckpt)
     return incremental.fingerprint_result(spark, store)
+
+
+# ------------------------------------------------------------------ migration, as users see it
+
+
+def folder_path_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Folders whose display path differs between the pre and migrated folder tables."""
+    from trackport.plans.export_changes import folder_path_changes as build
+    return build(read_table(spark, root, "folder"), read_table(spark, root, "mig_folder"))
+
+
+def export_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Assignments whose export rows differ when exported from the pre and migrated tables."""
+    from trackport.plans.export_changes import export_diff as build
+    return build(load_tracker(spark, root), load_tracker(spark, root, prefix="mig_"))
