@@ -35,12 +35,16 @@ def col(c: str | Column) -> Column:
 
 
 def is_false(flag: str | Column) -> Column:
-    """True only for a false flag; NULL counts as not false (a NULL ``is_deleted`` is deleted)."""
-    return F.coalesce(col(flag) == F.lit(False), F.lit(False))
+    """True only for a false flag; NULL counts as not false (a NULL ``is_deleted`` is deleted).
+
+    A null-safe equality is never NULL, so it can be negated safely, and Spark
+    pushes it to the Parquet scan as a row-group filter.
+    """
+    return col(flag).eqNullSafe(F.lit(False))
 
 
 def is_true(flag: str | Column) -> Column:
-    return F.coalesce(col(flag) == F.lit(True), F.lit(False))
+    return col(flag).eqNullSafe(F.lit(True))
 
 
 def blank_fallback(description: str | Column, title: str | Column) -> Column:
