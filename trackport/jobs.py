@@ -33,13 +33,10 @@ def export_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return export.export_quarantine(load_tracker(spark, root))
 
 
-def export_mission(spark: SparkSession, root: str, missions: list[str] | None = None) -> DataFrame:
+def export_mission(spark: SparkSession, root: str,
+                   missions: list[str] | DataFrame | None = None) -> DataFrame:
     """Re-export given missions; by default every mission that has live assignments."""
-    t = load_tracker(spark, root)
-    if missions is None:
-        missions = [r["mission_id"] for r in chunking.distinct_missions(t).collect()
-                    if r["mission_id"] is not None]
-    return export.export_mission(t, missions)
+    return export.export_mission(load_tracker(spark, root), missions)
 
 
 def unexported_assignments(spark: SparkSession, root: str) -> DataFrame:

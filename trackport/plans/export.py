@@ -128,9 +128,21 @@ def export_assignments(t: Tracker) -> DataFrame:
     return export_rows(t).select(*OUTPUT_COLUMNS)
 
 
-def export_mission(t: Tracker, missions: list[str]) -> DataFrame:
-    """The export rows of the given missions (exact match; NULL never matches)."""
-    return export_assignments(t).filter(F.col("mission_id").isin(list(missions)))
+def export_mission(t: Tracker, missions: list[str] | DataFrame | None = None) -> DataFrame:
+    """The export rows of the given missions (exact match; NULL never matches).
+
+    ``missions`` is a short list of ids typed by an operator, a DataFrame with a
+    ``mission_id`` column (matched by a semi-join, so a long list never passes
+    through the Spark driver), or None for every mission: each export row is a
+    live assignment, so every mission it names holds one.
+    """
+    rows = export_assignments(t)
+    if missions is None:
+        return rows.filter(F.col("mission_id").isNotNull())
+    if isinstance(missions, DataFrame):
+        wanted = missions.select("mission_id").filter(F.col("mission_id").isNotNull())
+        return rows.join(wanted.distinct(), "mission_id", "left_semi")
+    return rows.filter(F.col("mission_id").isin(list(missions)))
 
 
 def export_quarantine(t: Tracker) -> DataFrame:
