@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import ctypes
 import ctypes.util
+import sys
 from collections.abc import Iterator, Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ from trackport.session import checkpoint_dir
 
 _CTX_BYTES = 128  # larger than OpenSSL's MD5_CTX (92 bytes)
 
+# The per-partition step runs in executors' Python workers. Shipping this
+# module's code with the task means executors need no installed copy of the
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _crypto():
     lib = ctypes.CDLL(ctypes.util.find_library("crypto"))
