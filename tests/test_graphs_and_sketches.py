@@ -102,6 +102,39 @@ def test_critical_path_on_small_graph(spark):
     assert got["task4"] == (None, None, True) and got["task6"] == (None, None, True)
 
 
+def longest_chains(edges, hours):
+    """Plain-Python critical paths: closure for cycle blocking, memoised recursion for chains."""
+    edges = {(a, b) for a, b in edges if a in hours and b in hours}
+    closure = bfs_closure(edges)
+    on_cycle = {a for (a, b) in closure if a == b}
+    blocked = on_cycle | {b for (a, b) in closure if a in on_cycle}
+    preds = defaultdict(set)
+    for a, b in edges:
+        preds[b].add(a)
+    memo = {}
+
+    def chain(n):
+        if n not in memo:
+            best = (0, 0)
+            for p in preds[n]:
+                best = max(best, chain(p))
+            memo[n] = (hours[n] + best[0], best[1] + 1)
+        return memo[n]
+    return {n: (None, None, True) if n in blocked else (*chain(n), False) for n in hours}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_critical_path_matches_recursion(spark, folder):
+    import sys
+    sys.setrecursionlimit(100_000)
+    links = read_table(spark, data_dir(folder), "liaison")
+    tasks = read_table(spark, data_dir(folder), "assignmentmgr_assignment")
+    hours = {r[0]: r[1] or 0 for r in tasks.select("id", "estimated_hours").collect()}
+    expected = longest_chains(live_edges(links, "assignmentDependency"), hours)
+    got = {r[0]: tuple(r[1:]) for r in graph.critical_path_hours(links, tasks).collect()}
+    assert got == expected
+
+
 def test_approx_distinct_targets_within_five_percent(spark, liaison):
     exact = {r[0]: (r[1], r[2]) for r in liaison.filter("is_deleted = false").groupBy("liaison_type_name")
              .agg({"target_id": "count_distinct", "*": "count"}).collect()} if False else None

@@ -110,53 +110,64 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
 
     Columns: assignment_id, chain_hours (its own hours plus the heaviest chain of
     predecessors; NULL hours count as 0), chain_length (assignments on that
-    chain) and blocked_by_cycle (true when a dependency cycle precedes or
-    contains it; its chain is then unbounded and the two numbers are NULL).
-    Only links between existing assignments are followed. The longest chains
-    are relaxed one link per round until nothing changes.
+    chain; the longer one among equally heavy chains) and blocked_by_cycle (true
+    when a dependency cycle precedes or contains it; its chain is then
+    unbounded and the two numbers are NULL). Only live links between existing
+    assignments are followed; a repeated link counts once.
+
+    Topological peeling: each round settles every assignment whose
+    predecessors are all settled, offers its chain to its successors (the best
+    offer per successor is aggregated map-side) and lowers their count of
+    unsettled predecessors. Each link is followed once, the rounds number the
+    longest chain's length, and no transitive closure is built. Assignments
+    still unsettled when a round settles nothing are exactly those on or behind
+    a cycle.
     """
     tasks = assignment.select(F.col("id").alias("node"),
                               F.coalesce("estimated_hours", F.lit(0)).cast("bigint").alias("hours"))
     ids = tasks.select(F.col("node").alias("k"))
     raw = _edges(liaison)
-    edges = (raw.join(ids, raw.src == ids.k, "left_semi")
-             .join(ids, raw.dst == ids.k, "left_semi"))
-    closure = dependency_closure(liaison)
-    on_cycle = closure.filter(F.col("ancestor") == F.col("descendant")).select(F.col("ancestor").alias("c"))
-    blocked = (closure.join(on_cycle, closure.ancestor == on_cycle.c, "left_semi")
-               .select(F.col("descendant").alias("b")).distinct())
-    dag = edges.join(blocked, edges.src == blocked.b, "left_anti")
-    dag = materialize(dag.join(blocked, dag.dst == blocked.b, "left_anti"), "dag")
-    best = tasks.select("node", "hours", F.col("hours").alias("chain_hours"), F.lit(1).alias("chain_length"))
+    dag = materialize(raw.join(ids, raw.src == ids.k, "left_semi")
+                      .join(ids, raw.dst == ids.k, "left_semi"), "dag")
+    indegree = dag.groupBy(F.col("dst").alias("i_node")).agg(F.count(F.lit(1)).alias("waiting"))
+    state = (tasks.join(indegree, tasks.node == indegree.i_node, "left")
+             .select("node", "hours", F.col("hours").alias("chain_hours"),
+                     F.lit(1).alias("chain_length"),
+                     F.coalesce("waiting", F.lit(0)).alias("waiting"), F.lit(False).alias("done")))
     previous = None
     spark = liaison.sparkSession
     for _ in range(max_rounds):
-        prev = best.select(F.col("node").alias("p"), F.col("chain_hours").alias("p_hours"),
-                           F.col("chain_length").alias("p_len"))
-        offers = (dag.join(prev, dag.src == prev.p)
+        ready = F.col("waiting") == F.lit(0)
+        settled = (state.filter(~F.col("done") & ready)
+                   .select(F.col("node").alias("p"), F.col("chain_hours").alias("p_hours"),
+                           F.col("chain_length").alias("p_len")))
+        offers = (dag.join(settled, dag.src == settled.p)
                   .groupBy(F.col("dst").alias("o_node"))
-                  .agg(F.max(F.struct("p_hours", "p_len")).alias("o")))
-        nxt = best.join(offers, best.node == offers.o_node, "left")
+                  .agg(F.max(F.struct("p_hours", "p_len")).alias("o"),
+                       F.count(F.lit(1)).alias("k")))
+        nxt = state.join(offers, state.node == offers.o_node, "left")
         better = F.col("o").isNotNull() & (
             (F.col("hours") + F.col("o.p_hours") > F.col("chain_hours"))
             | ((F.col("hours") + F.col("o.p_hours") == F.col("chain_hours"))
                & (F.col("o.p_len") + 1 > F.col("chain_length"))))
+        settles = ~F.col("done") & ready
         updated = nxt.select(
             "node", "hours",
             F.when(better, F.col("hours") + F.col("o.p_hours")).otherwise(F.col("chain_hours")).alias("chain_hours"),
             F.when(better, F.col("o.p_len") + 1).otherwise(F.col("chain_length")).alias("chain_length"),
-            better.alias("_better"))
-        written, stats, path = write_table(updated, "paths", {"better": F.sum(F.col("_better").cast("int"))})
-        best = written.drop("_better")
+            (F.col("waiting") - F.coalesce("k", F.lit(0))).alias("waiting"),
+            (F.col("done") | settles).alias("done"))
+        # Observed while writing: how many assignments the next round would settle.
+        state, stats, path = write_table(updated, "paths", {
+            "ready": F.sum((~F.col("done") & (F.col("waiting") == F.lit(0))).cast("int"))})
         release(spark, previous)
         previous = path
-        if not stats.get("better"):
+        if not stats.get("ready"):
             break
     else:
         raise RuntimeError(f"critical paths did not settle within {max_rounds} rounds")
-    out = best.join(blocked, best.node == blocked.b, "left")
-    cyc = F.col("b").isNotNull()
-    return out.select(
+    cyc = ~F.col("done")
+    return state.select(
         F.col("node").alias("assignment_id"),
         F.when(~cyc, F.col("chain_hours")).alias("chain_hours"),
         F.when(~cyc, F.col("chain_length")).cast("int").alias("chain_length"),
