@@ -49,14 +49,39 @@ def test_dependency_closure_matches_bfs(spark, liaison):
     assert got == expected
 
 
-def test_dependency_cycles_match_strong_components(spark, liaison):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dependency_cycles_match_strong_components(spark, folder):
+    liaison = read_table(spark, data_dir(folder), "liaison")
     closure = bfs_closure(live_edges(liaison, "assignmentDependency"))
     on_cycle = {a for (a, b) in closure if a == b}
     expected = {}
     for x in on_cycle:
         members = {y for y in on_cycle if (x, y) in closure and (y, x) in closure} | {x}
         expected[x] = min(members)
-    got = {r["id"]: r["component"] for r in graph.dependency_cycles(liaison).collect()}
+    sizes = defaultdict(int)
+    for c in expected.values():
+        sizes[c] += 1
+    got = {r["id"]: (r["component"], r["cycle_size"]) for r in graph.dependency_cycles(liaison).collect()}
+    assert got == {x: (c, sizes[c]) for x, c in expected.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_dependency_cycles_on_random_graphs(spark, seed):
+    import datetime as dt
+    import random
+    rng = random.Random(seed)
+    # Made-up links: random edges over 30 ids, a few self links and repeats.
+    edges = [(f"t{rng.randrange(30)}", f"t{rng.randrange(30)}") for _ in range(45)]
+    edges += edges[:5]
+    rows = [(a, b, "assignmentDependency", False, dt.datetime(2020, 1, 1)) for a, b in edges]
+    rows.append(("t1", "t2", "assignmentDependency", None, dt.datetime(2020, 1, 1)))
+    links = spark.createDataFrame(rows, "origin_id string, target_id string, liaison_type_name string, "
+                                        "is_deleted boolean, date_created timestamp_ntz")
+    closure = bfs_closure(set(edges))
+    on_cycle = {a for (a, b) in closure if a == b}
+    expected = {x: min({y for y in on_cycle if (x, y) in closure and (y, x) in closure} | {x})
+                for x in on_cycle}
+    got = {r["id"]: r["component"] for r in graph.dependency_cycles(links).collect()}
     assert got == expected
 
 

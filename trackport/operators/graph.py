@@ -54,19 +54,132 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def cycles_from_closure(closure: DataFrame) -> DataFrame:
-    """(id, component, cycle_size) for ids on a cycle, from the closure's mutually reachable pairs."""
-    a = closure.select(F.col("ancestor").alias("x"), F.col("descendant").alias("y"))
-    b = closure.select(F.col("descendant").alias("bx"), F.col("ancestor").alias("by"))
-    mutual = a.join(b, (a.x == b.bx) & (a.y == b.by))
-    comp = mutual.groupBy(F.col("x").alias("id")).agg(F.min("y").alias("component"))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cycle_size"))
-    return comp.join(sizes, "component").select("id", "component", F.col("cycle_size").cast("bigint"))
-
-
-def dependency_cycles(liaison: DataFrame) -> DataFrame:
-    """Ids on a directed dependency cycle (a self link included), grouped by their strong component."""
-    return cycles_from_closure(dependency_closure(liaison))
+def peel(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
+         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(node): the nodes left after repeatedly removing every node with no edge from a kept node.
+
+    Edges run ``src`` to ``dst``; swap the two to peel from the other end. Each
+    round removes the current sources and lowers their successors' count of
+    incoming edges, so each edge is followed once. What remains is on a cycle or
+    behind one.
+    """
+    indegree = edges.groupBy(F.col(dst).alias("i_node")).agg(F.count(F.lit(1)).alias("waiting"))
+    state = (nodes.join(indegree, nodes.node == indegree.i_node, "left")
+             .select("node", F.coalesce("waiting", F.lit(0)).alias("waiting"), F.lit(False).alias("done")))
+    ready = ~F.col("done") & (F.col("waiting") == F.lit(0))
+    previous = None
+    spark = nodes.sparkSession
+    for _ in range(max_rounds):
+        removed = state.filter(ready).select(F.col("node").alias("p"))
+        lowered = (edges.join(removed, edges[src] == removed.p)
+                   .groupBy(F.col(dst).alias("o_node")).agg(F.count(F.lit(1)).alias("k")))
+        updated = (state.join(lowered, state.node == lowered.o_node, "left")
+                   .select("node", (F.col("waiting") - F.coalesce("k", F.lit(0))).alias("waiting"),
+                           (F.col("done") | ready).alias("done")))
+        state, stats, path = write_table(updated, "peel", {"ready": F.sum(ready.cast("int"))})
+        release(spark, previous)
+        previous = path
+        if not stats.get("ready"):
+            return state.filter(~F.col("done")).select("node")
+    raise RuntimeError(f"peeling did not finish within {max_rounds} rounds")
+
+
+def _within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    keep = nodes.select(F.col("node").alias("k"))
+    return edges.join(keep, edges.src == keep.k, "left_semi").join(keep, edges.dst == keep.k, "left_semi")
+
+
+def _smallest_ancestor(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """(node, label): the smallest id that reaches each node (itself included).
+
+    Labels flow along edges, then each node also takes its label's label: the
+    label reaches the label's node, which reaches the node, so the jump is
+    sound and shortens long chains.
+    """
+    labels = nodes.select("node", F.col("node").alias("label"))
+    previous = None
+    spark = nodes.sparkSession
+    for _ in range(max_rounds):
+        via = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
+        stepped = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
+        hop = stepped.select(F.col("node").alias("h_id"), F.col("label").alias("h_label"))
+        jumped = (stepped.join(hop, stepped.label == hop.h_id, "left")
+                  .select("node", F.least("label", F.coalesce("h_label", "label")).alias("label")))
+        old = labels.select(F.col("node").alias("o_id"), F.col("label").alias("old"))
+        compared = jumped.join(old, jumped.node == old.o_id, "left").select(
+            "node", "label", F.coalesce(F.col("label") != F.col("old"), F.lit(True)).alias("moved"))
+        written, stats, path = write_table(compared, "labels", {"moved": F.sum(F.col("moved").cast("int"))})
+        release(spark, previous)
+        previous = path
+        labels = written.select("node", "label")
+        if not stats.get("moved"):
+            return labels
+    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+
+
+def _reaching_root(labels: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """(node, component): nodes that reach the root of their label, the root's strong component.
+
+    The root of label c is node c itself. Marks spread backwards from the roots
+    along edges whose two ends share a label, one round per step.
+    """
+    s = labels.select(F.col("node").alias("s_node"), F.col("label").alias("s_label"))
+    d = labels.select(F.col("node").alias("d_node"), F.col("label").alias("d_label"))
+    same = (edges.join(s, edges.src == s.s_node).join(d, edges.dst == d.d_node)
+            .filter(F.col("s_label") == F.col("d_label")).select("src", "dst"))
+    same = materialize(same, "same")
+    marked = [materialize(labels.filter(F.col("node") == F.col("label"))
+                          .select("node", F.col("label").alias("component")), "marked")]
+    frontier = marked[0]
+    for _ in range(max_rounds):
+        seen = _union(marked)
+        reached = (same.join(frontier, same.dst == frontier.node)
+                   .select(F.col("src").alias("node"), "component").distinct())
+        new, stats, _ = write_table(reached.join(seen, "node", "left_anti"), "marked",
+                                    {"n": F.count(F.lit(1))})
+        if not stats.get("n"):
+            return seen
+        marked.append(new)
+        frontier = new
+    raise RuntimeError(f"component marking did not finish within {max_rounds} rounds")
+
+
+def dependency_cycles(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(id, component, cycle_size): ids on a directed dependency cycle (a self link included).
+
+    ``component`` is the smallest id of the strong component (the loop) the id
+    belongs to. No transitive closure is built: peeling from both ends keeps
+    only the ids on or between cycles; there, each id is labelled with the
+    smallest id that reaches it, and the ids that reach their label's root are
+    that root's strong component. Components found are removed and the rest is
+    labelled again until no id is left.
+    """
+    edges = materialize(_edges(liaison), "edges")
+    ends = (edges.select(F.col("src").alias("node"))
+            .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
+    behind = materialize(peel(ends, edges, max_rounds=max_rounds), "behind")
+    core = materialize(peel(behind, _within(edges, behind), "dst", "src", max_rounds), "core")
+    core_edges = materialize(_within(edges, core), "core_edges")
+    found = []
+    for _ in range(max_rounds):
+        labels = materialize(_smallest_ancestor(core, core_edges, max_rounds), "labels")
+        components, stats, _ = write_table(_reaching_root(labels, core_edges, max_rounds),
+                                           "components", {"n": F.count(F.lit(1))})
+        found.append(components)
+        core, left, _ = write_table(core.join(components, "node", "left_anti"), "core",
+                                    {"n": F.count(F.lit(1))})
+        if not left.get("n"):
+            break
+        core_edges = materialize(_within(core_edges, core), "core_edges")
+    else:
+        raise RuntimeError(f"strong components did not settle within {max_rounds} rounds")
+    members = _union(found)
+    sizes = members.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("cycle_size"))
+    loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("l"))
+    sized = members.join(sizes, members.component == sizes.c)
+    return (sized.join(loops, sized.node == loops.l, "left")
+            .filter((F.col("cycle_size") > 1) | F.col("l").isNotNull())
+            .select(F.col("node").alias("id"), "component", F.col("cycle_size").cast("bigint")))
 
 
 def association_components(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
