@@ -146,3 +146,31 @@ def test_keyless_diff_counts_copies(spark):
     b = spark.createDataFrame([("o", "t", None), ("p", "q", True), ("r", "s", False)], "a string, b string, c boolean")
     got = {tuple(r) for r in reconcile.keyless_row_diff(a, b).collect()}
     assert got == {("o", "t", None, 2, 1), ("r", "s", False, 0, 1)}
+
+
+def test_ordered_digests_across_many_partitions(spark):
+    import hashlib
+    import random
+
+    from trackport.plans.ordered_digest import ordered_digests
+    rng = random.Random(7)
+    rows = []
+    # Made-up digests: one table spread over many partitions, small tables, a one-row table.
+    for name, n in (("big", 3000), ("mid", 400), ("one", 1), ("small", 25)):
+        for i in range(n):
+            rows.append(("pre", name, f"{i:06d}", hashlib.md5(f"{name}{i}{rng.random()}".encode()).hexdigest()))
+    rows.append(("post", "big", "000001", rows[1][3]))
+    rng.shuffle(rows)
+    digests = spark.createDataFrame(rows, "side string, table_name string, id string, row_md5 string")
+    expected = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        part = sorted(r[2:] for r in rows if (r[0], r[1]) == key)
+        expected[key] = hashlib.md5("".join(m for _, m in part).encode("ascii")).hexdigest()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        got = ordered_digests(spark, digests, concurrency=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == expected

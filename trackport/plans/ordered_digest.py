@@ -4,9 +4,11 @@ Such a digest is one MD5 stream over the concatenated row digests, so it can
 only be computed in order. Row digests are computed in parallel and sorted
 with a range-partitioned global sort; the MD5 stream then passes from
 partition to partition: one small job per partition continues the MD5 state
-left by the previous partition. Only the 92-byte MD5 state crosses the Spark
-driver; each partition's rows are read on an executor, and no task ever holds
-more than one partition.
+left by the previous partition. Streams of different tables are independent,
+so runs of partitions that share no table are hashed concurrently. Only the
+92-byte MD5 state and each partition's first and last table name cross the
+Spark driver; each partition's rows are read on an executor, and no task ever
+holds more than one partition.
 
 The MD5 state is carried with OpenSSL's resumable MD5 functions through
 ``ctypes``; Python's ``hashlib`` cannot export its state.
@@ -18,6 +20,7 @@ import ctypes
 import ctypes.util
 import sys
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,9 @@ from trackport.session import checkpoint_dir
 
 _CTX_BYTES = 128  # larger than OpenSSL's MD5_CTX (92 bytes)
 
+# Independent chains of partitions hashed at the same time.
+CONCURRENT_CHAINS = 16
+
 # The per-partition step runs in executors' Python workers. Shipping this
 # module's code with the task means executors need no installed copy of the
 # package.
@@ -89,8 +95,40 @@ def _continue(carry: tuple[tuple[str, str], bytes] | None):
     return step
 
 
-def ordered_digests(spark: SparkSession, digests: DataFrame) -> dict[tuple[str, str], str]:
-    """Ordered MD5 per (side, table_name) of ``digests`` (side, table_name, id, row_md5)."""
+def _bounds(rows: Iterator) -> list[tuple[tuple[str, str], tuple[str, str]]]:
+    """Per-partition step: the partition's first and last group (nothing when it is empty)."""
+    first = last = None
+    for row in rows:
+        g = (row[0], row[1])
+        if first is None:
+            first = g
+        last = g
+    return [] if first is None else [(first, last)]
+
+
+def _chains(bounds: list[tuple[int, tuple, tuple]]) -> list[list[int]]:
+    """Split the non-empty partitions, in order, where no group runs across the boundary."""
+    chains: list[list[int]] = []
+    last_group = None
+    for p, first, last in bounds:
+        if chains and first == last_group:
+            chains[-1].append(p)
+        else:
+            chains.append([p])
+        last_group = last
+    return chains
+
+
+def ordered_digests(spark: SparkSession, digests: DataFrame,
+                    concurrency: int = CONCURRENT_CHAINS) -> dict[tuple[str, str], str]:
+    """Ordered MD5 per (side, table_name) of ``digests`` (side, table_name, id, row_md5).
+
+    Only partitions that share a group must be hashed one after another. One
+    parallel pass finds each partition's first and last group; the partitions
+    then split into independent chains (one or more tables each) that run as
+    concurrent jobs, each chain passing its MD5 state from partition to
+    partition.
+    """
     # A reliable checkpoint keeps the sorted partitions in order (a table read
     # back from files may pack its files in another order).
     checkpoint_dir(spark)
@@ -98,13 +136,21 @@ def ordered_digests(spark: SparkSession, digests: DataFrame) -> dict[tuple[str,
                .select("side", "table_name", "row_md5").checkpoint(eager=True))
     rdd = ordered.rdd
     sc = spark.sparkContext
+    edges = rdd.mapPartitionsWithIndex(lambda p, rows: [(p, *b) for b in _bounds(rows)]).collect()
+
+    def run(chain: list[int]) -> dict[tuple[str, str], bytes]:
+        finished: dict[tuple[str, str], bytes] = {}
+        carry = None
+        for p in chain:
+            for group, state in sc.runJob(rdd, _continue(carry), [p]):
+                finished[group] = state
+                carry = (group, state)
+        return finished
+
     finished: dict[tuple[str, str], bytes] = {}
-    carry = None
-    for p in range(rdd.getNumPartitions()):
-        states = sc.runJob(rdd, _continue(carry), [p])
-        for group, state in states:
-            finished[group] = state
-            carry = (group, state)
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for part in pool.map(run, _chains(sorted(edges))):
+            finished.update(part)
     return {group: ResumableMD5(state).hexdigest() for group, state in finished.items()}
 
 
