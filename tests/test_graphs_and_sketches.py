@@ -161,8 +161,6 @@ def test_critical_path_matches_recursion(spark, folder):
 
 
 def test_approx_distinct_targets_within_five_percent(spark, liaison):
-    exact = {r[0]: (r[1], r[2]) for r in liaison.filter("is_deleted = false").groupBy("liaison_type_name")
-             .agg({"target_id": "count_distinct", "*": "count"}).collect()} if False else None
     rows = liaison.filter("is_deleted = false").selectExpr("liaison_type_name", "target_id").collect()
     distinct, counts = defaultdict(set), defaultdict(int)
     for r in rows:
@@ -172,7 +170,6 @@ def test_approx_distinct_targets_within_five_percent(spark, liaison):
         true = len(distinct[r["liaison_type_name"]])
         assert abs(r["approx_targets"] - true) <= 0.05 * true
         assert r["n_rows"] == counts[r["liaison_type_name"]]
-    assert exact is None
 
 
 def test_frequent_link_origins_bounds(spark, liaison):
