@@ -39,3 +39,22 @@ def test_fingerprint_stream_equals_batch_fingerprint(spark, scratch):
              for r in jobs.fingerprint_tables(spark, root).collect()}
     assert streamed["liaison"] == batch[("pre", "liaison")]
     assert streamed["mig_liaison"] == batch[("post", "liaison")]
+
+
+def test_link_lists_stream_resumes_and_equals_batch_lists(spark, scratch):
+    root = data_dir("odd")
+    links = read_table(spark, root, "liaison")
+    src = os.path.join(scratch, "src")
+    parts = links.randomSplit([1.0, 1.0], seed=3)
+    state = os.path.join(scratch, "state")
+    parts[0].write.parquet(os.path.join(src, "liaison.parquet", "load=0"))
+    jobs.link_lists_stream(spark, src, state_dir=state, max_files_per_trigger=1).count()
+    parts[1].write.parquet(os.path.join(src, "liaison.parquet", "load=1"))
+    got = {(r["id"], r["kind"]): r["list"] for r in
+           jobs.link_lists_stream(spark, src, state_dir=state, max_files_per_trigger=1).collect()}
+    expected = {}
+    for kind, job in (("successors", jobs.successor_lists), ("predecessors", jobs.predecessor_lists),
+                      ("associations", jobs.association_lists)):
+        for r in job(spark, root).collect():
+            expected[(r[0], kind)] = r[1]
+    assert got == expected

@@ -355,7 +355,7 @@ def link_lists_stream(spark: SparkSession, root: str, state_dir: str | None = No
     """Successor, predecessor and association lists kept current as links stream in."""
     store, ckpt = _stream_dirs(spark, state_dir)
     links = incremental.stream_table(spark, root, "liaison", max_files_per_trigger=max_files_per_trigger)
-    incremental.run_to_store(incremental.link_lists(links), store, ckpt)
+    incremental.run_to_store(incremental.link_list_entries(links), store, ckpt, output_mode="append")
     return incremental.link_lists_result(spark, store)
 
 

@@ -1,8 +1,8 @@
 """Incrementally maintained results over tables that arrive as streams.
 
-Each job reads a table with Structured Streaming, keeps a keyed aggregation in
-Spark's state store and emits the changed keys of every micro-batch (update
-mode). A ``foreachBatch`` sink writes each batch's rows to
+Each job reads a table with Structured Streaming. Counts and checksums keep a
+keyed aggregation in Spark's state store and emit the changed keys of every
+micro-batch (update mode); link lists append their new entries (append mode). A ``foreachBatch`` sink writes each batch's rows to
 ``<store>/batch=<id>``, overwriting that folder if the batch is replayed, so a
 restart from the checkpoint never counts a row twice. The current result is, per
 key, the row of the latest batch that touched it; it is read back as an
@@ -10,8 +10,8 @@ ordinary DataFrame with ``current_result``.
 
 No watermark is used: late rows are counted in their own day however late.
 The state holds one small row per (day, type) for the daily counts and per
-table for the checksums; for link lists it holds the lists themselves, which is
-the size of the result.
+table for the checksums. Link lists keep no state: each batch appends its list
+entries, and the lists are built when read.
 """
 
 from __future__ import annotations
@@ -53,17 +53,19 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType |
 
 
 def run_to_store(updates: DataFrame, store_dir: str, checkpoint_location: str,
-                 available_now: bool = True):
-    """Run an update-mode aggregation into ``store_dir``; returns the StreamingQuery.
+                 available_now: bool = True, output_mode: str = "update"):
+    """Run a stream into ``store_dir``, one folder per micro-batch; returns the StreamingQuery.
 
-    With ``available_now`` the query processes what is there and stops (the
-    call waits for it); otherwise it keeps running and the caller manages it.
+    ``output_mode`` is ``update`` for a keyed aggregation (each batch holds the
+    changed keys) or ``append`` for rows that are only ever added. With
+    ``available_now`` the query processes what is there and stops (the call
+    waits for it); otherwise it keeps running and the caller manages it.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/batch={batch_id}"))
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(save)
+    writer = (updates.writeStream.outputMode(output_mode).foreachBatch(save)
               .option("checkpointLocation", checkpoint_location))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -121,9 +123,6 @@ def link_list_entries(links: DataFrame) -> DataFrame:
             .filter(F.col("e").isNotNull()).select("e.id", "e.kind", "e.other"))
 
 
-def link_lists(links: DataFrame) -> DataFrame:
-    """(id, kind, entries) with all entries so far, as a streaming aggregation."""
-    return link_list_entries(links).groupBy("id", "kind").agg(F.collect_list("other").alias("entries"))
 
 
 def running_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -149,9 +148,17 @@ def daily_article_changes_result(spark: SparkSession, store_dir: str) -> DataFra
 
 
 def link_lists_result(spark: SparkSession, store_dir: str) -> DataFrame:
-    raw = current_result(spark, store_dir, ["id", "kind"], ["entries"],
-                         "id string, kind string, entries array<string>")
-    return raw.select("id", "kind", F.array_join(F.array_sort("entries"), ",").alias("list"))
+    """(id, kind, list) from every list entry stored so far.
+
+    Entries are stored append-only (no state), so a hub id that gains links in
+    every batch costs each batch only its new entries; the lists are built on
+    reading, combined map-side before the shuffle.
+    """
+    if not FileStore(spark, store_dir).list(store_dir):
+        return spark.createDataFrame([], "id string, kind string, list string")
+    entries = spark.read.option("basePath", store_dir).parquet(f"{store_dir.rstrip('/')}/batch=*")
+    return (entries.groupBy("id", "kind")
+            .agg(F.array_join(F.array_sort(F.collect_list("other")), ",").alias("list")))
 
 
 def fingerprint_result(spark: SparkSession, store_dir: str) -> DataFrame:
