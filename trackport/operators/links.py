@@ -60,6 +60,39 @@ def association_lists(liaison: DataFrame) -> DataFrame:
     return sorted_list(association_edges(liaison), "id", "other", "associations")
 
 
+def link_lists(liaison: DataFrame) -> DataFrame:
+    """(id, successors, predecessors, associations): the three lists from one scan and one shuffle.
+
+    Each live dependency link gives a successor entry to its origin and a
+    predecessor entry to its target, each live association an entry to both
+    ends; one aggregation per id builds the three lists (NULL where an id has
+    none). The link table is read once instead of once per list, and the
+    caller joins once.
+    """
+    live = is_false("is_deleted")
+    dep = (F.col("liaison_type_name") == F.lit(DEPENDENCY_LINK)) & live
+    assoc = (F.col("liaison_type_name") == F.lit(ASSOCIATION_LINK)) & live
+
+    def entry(cond, id_col: str, kind: int, other: str):
+        return F.when(cond, F.struct(F.col(id_col).alias("id"), F.lit(kind).alias("kind"),
+                                     F.col(other).alias("other")))
+    entries = F.array(entry(dep, "origin_id", 0, "target_id"), entry(dep, "target_id", 1, "origin_id"),
+                      entry(assoc, "origin_id", 2, "target_id"), entry(assoc, "target_id", 2, "origin_id"))
+    e = (liaison.filter(F.col("liaison_type_name").isin(DEPENDENCY_LINK, ASSOCIATION_LINK) & live)
+         .select(F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
+         .select("e.id", "e.kind", "e.other"))
+
+    def joined(kind: int, alias: str):
+        values = F.collect_list(F.when(F.col("kind") == F.lit(kind), F.col("other")))
+        return values.alias(alias)
+
+    def text(c: str):
+        return F.when(F.size(c) > 0, F.array_join(F.array_sort(c), ",")).alias(c)
+    lists = e.groupBy("id").agg(joined(0, "successors"), joined(1, "predecessors"),
+                                joined(2, "associations"))
+    return lists.select("id", text("successors"), text("predecessors"), text("associations"))
+
+
 def assignee_names(liaison: DataFrame, user_info: DataFrame) -> DataFrame:
     """(assignment_id, assignee) per live assignee link from a known user.
 

@@ -2,16 +2,17 @@
 
 Plan shape (one plan for all projects, no per-project queries):
 
-* link lists and assignee names are aggregated *before* joining, one row per
-  id, so joining them cannot multiply rows except for real multi-assignee
-  tasks;
-* the id-keyed joins (assignment, header, successor/predecessor/association
-  lists, assignees) run back to back on the same key, so the planner reuses one
-  hash partitioning instead of reshuffling between them;
+* the successor, predecessor and association lists come from one scan of the
+  link table and one aggregation (one row per id, three lists), and assignee
+  names are resolved before joining, so joining them cannot multiply rows
+  except for real multi-assignee tasks;
+* the id-keyed joins (assignment, header, link lists, assignees) run back to
+  back on the same key, so the planner reuses one hash partitioning instead of
+  reshuffling between them;
 * folder paths are resolved once per folder (pointer jumping, see
   ``operators.hierarchy``) and joined by folder id;
 * the user table, which does not grow with the data, is broadcast behind a
-  bounded row count.
+  checked bound on rows and bytes.
 """
 
 from __future__ import annotations
@@ -29,12 +30,7 @@ from trackport.functions.expressions import (
 )
 from trackport.operators.hierarchy import folder_chains, paths_from_chains
 from trackport.operators.joins import broadcast_if_small
-from trackport.operators.links import (
-    assignee_names,
-    association_lists,
-    predecessor_lists,
-    successor_lists,
-)
+from trackport.operators.links import assignee_names, link_lists, successor_lists
 from trackport.sources.tables import Tracker
 
 # The 21 import labels, in file order.
@@ -81,17 +77,13 @@ def export_rows(t: Tracker, users: DataFrame | None = None, info: DataFrame | No
     a = t.assignment
     art = t.article.filter(is_false("is_deleted")).select(
         F.col("id").alias("h_id"), "title", "folder_id", "created_by_id")
-    succ = successor_lists(t.liaison).withColumnRenamed("id", "s_id")
-    pred = predecessor_lists(t.liaison).withColumnRenamed("id", "p_id")
-    assoc = association_lists(t.liaison).withColumnRenamed("id", "x_id")
+    lists = link_lists(t.liaison).withColumnRenamed("id", "l_id")
     names = assignee_names(t.liaison, users)
     creators = users.select(F.col("id").alias("u_id"), F.col("full_name").alias("creator"))
     info = info.withColumnRenamed("folder_id", "fi_id")
 
     rows = (a.join(art, a.id == art.h_id, "inner")
-            .join(succ, a.id == succ.s_id, "left")
-            .join(pred, a.id == pred.p_id, "left")
-            .join(assoc, a.id == assoc.x_id, "left")
+            .join(lists, a.id == lists.l_id, "left")
             .join(names, a.id == names.assignment_id, "left")
             .join(info, art.folder_id == info.fi_id, "inner")
             .join(creators, art.created_by_id == creators.u_id, "inner"))
