@@ -32,7 +32,6 @@ def dependency_closure(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     frontier = edges.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"),
                             F.lit(1).alias("hops"))
     levels = [frontier]
-    spark = liaison.sparkSession
     for _ in range(max_rounds):
         reach = _union(levels)
         step = (frontier.join(edges, frontier.descendant == edges.src)
