@@ -156,12 +156,13 @@ def dependency_cycles(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     edges = materialize(_edges(liaison), "edges")
     ends = (edges.select(F.col("src").alias("node"))
             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    behind = materialize(peel(ends, edges, max_rounds=max_rounds), "behind")
-    core = materialize(peel(behind, _within(edges, behind), "dst", "src", max_rounds), "core")
+    # peel and _smallest_ancestor return tables read back from the checkpoint folder.
+    behind = peel(ends, edges, max_rounds=max_rounds)
+    core = peel(behind, _within(edges, behind), "dst", "src", max_rounds)
     core_edges = materialize(_within(edges, core), "core_edges")
     found = []
     for _ in range(max_rounds):
-        labels = materialize(_smallest_ancestor(core, core_edges, max_rounds), "labels")
+        labels = _smallest_ancestor(core, core_edges, max_rounds)
         components, stats, _ = write_table(_reaching_root(labels, core_edges, max_rounds),
                                            "components", {"n": F.count(F.lit(1))})
         found.append(components)
