@@ -160,6 +160,21 @@ def test_critical_path_matches_recursion(spark, folder):
     assert got == expected
 
 
+def test_critical_path_folds_round_tables(spark, monkeypatch):
+    import datetime as dt
+    monkeypatch.setattr(graph, "COMPACT_EVERY", 3)
+    # Made-up tasks: a chain of 12, a branch into it, and a loop feeding its tail.
+    edges = [(f"c{i}", f"c{i + 1}") for i in range(11)] + [("b0", "c5"), ("x0", "x1"), ("x1", "x0"), ("x1", "c11")]
+    hours = {f"c{i}": i % 4 for i in range(12)} | {"b0": 40, "x0": 1, "x1": None, "lone": 2}
+    links = spark.createDataFrame([(a, b, "assignmentDependency", False, dt.datetime(2020, 1, 1)) for a, b in edges],
+                                  "origin_id string, target_id string, liaison_type_name string, "
+                                  "is_deleted boolean, date_created timestamp_ntz")
+    tasks = spark.createDataFrame(list(hours.items()), "id string, estimated_hours int")
+    expected = longest_chains(edges, {k: v or 0 for k, v in hours.items()})
+    got = {r[0]: tuple(r[1:]) for r in graph.critical_path_hours(links, tasks).collect()}
+    assert got == expected
+
+
 def test_approx_distinct_targets_within_five_percent(spark, liaison):
     rows = liaison.filter("is_deleted = false").selectExpr("liaison_type_name", "target_id").collect()
     distinct, counts = defaultdict(set), defaultdict(int)

@@ -14,6 +14,8 @@ from trackport.operators.links import association_edges, dependency_edges
 from trackport.session import materialize, release, write_table
 
 MAX_ROUNDS = 10_000
+# Iterative jobs fold the per-round tables of finished rows every this many rounds.
+COMPACT_EVERY = 32
 
 
 def _edges(liaison: DataFrame) -> DataFrame:
@@ -232,9 +234,10 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
     predecessors are all settled, offers its chain to its successors (the best
     offer per successor is aggregated map-side) and lowers their count of
     unsettled predecessors. Each link is followed once, the rounds number the
-    longest chain's length, and no transitive closure is built. Assignments
-    still unsettled when a round settles nothing are exactly those on or behind
-    a cycle.
+    longest chain's length, and no transitive closure is built. A round reads
+    only the assignments still waiting, so the long tail of rounds behind a few
+    long chains costs little. Assignments still unsettled when a round settles
+    nothing are exactly those on or behind a cycle.
     """
     tasks = assignment.select(F.col("id").alias("node"),
                               F.coalesce("estimated_hours", F.lit(0)).cast("bigint").alias("hours"))
@@ -243,45 +246,53 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
     dag = materialize(raw.join(ids, raw.src == ids.k, "left_semi")
                       .join(ids, raw.dst == ids.k, "left_semi"), "dag")
     indegree = dag.groupBy(F.col("dst").alias("i_node")).agg(F.count(F.lit(1)).alias("waiting"))
-    state = (tasks.join(indegree, tasks.node == indegree.i_node, "left")
-             .select("node", "hours", F.col("hours").alias("chain_hours"),
-                     F.lit(1).alias("chain_length"),
-                     F.coalesce("waiting", F.lit(0)).alias("waiting"), F.lit(False).alias("done")))
-    previous = None
+    # Only unsettled assignments are carried from round to round; a settled
+    # row is final and stays in the table of the round that settled it.
+    active = (tasks.join(indegree, tasks.node == indegree.i_node, "left")
+              .select("node", "hours", F.col("hours").alias("chain_hours"),
+                      F.lit(1).alias("chain_length"), F.coalesce("waiting", F.lit(0)).alias("waiting")))
+    ready = F.col("waiting") == F.lit(0)
+    settled_parts: list[DataFrame] = []
+    round_paths: list[str] = []
     spark = liaison.sparkSession
-    for _ in range(max_rounds):
-        ready = F.col("waiting") == F.lit(0)
-        settled = (state.filter(~F.col("done") & ready)
-                   .select(F.col("node").alias("p"), F.col("chain_hours").alias("p_hours"),
-                           F.col("chain_length").alias("p_len")))
-        offers = (dag.join(settled, dag.src == settled.p)
+    for i in range(max_rounds):
+        sources = active.filter(ready).select(F.col("node").alias("p"), F.col("chain_hours").alias("p_hours"),
+                                              F.col("chain_length").alias("p_len"))
+        offers = (dag.join(sources, dag.src == sources.p)
                   .groupBy(F.col("dst").alias("o_node"))
-                  .agg(F.max(F.struct("p_hours", "p_len")).alias("o"),
-                       F.count(F.lit(1)).alias("k")))
-        nxt = state.join(offers, state.node == offers.o_node, "left")
+                  .agg(F.max(F.struct("p_hours", "p_len")).alias("o"), F.count(F.lit(1)).alias("k")))
+        nxt = active.join(offers, active.node == offers.o_node, "left")
         better = F.col("o").isNotNull() & (
             (F.col("hours") + F.col("o.p_hours") > F.col("chain_hours"))
             | ((F.col("hours") + F.col("o.p_hours") == F.col("chain_hours"))
                & (F.col("o.p_len") + 1 > F.col("chain_length"))))
-        settles = ~F.col("done") & ready
         updated = nxt.select(
             "node", "hours",
             F.when(better, F.col("hours") + F.col("o.p_hours")).otherwise(F.col("chain_hours")).alias("chain_hours"),
             F.when(better, F.col("o.p_len") + 1).otherwise(F.col("chain_length")).alias("chain_length"),
             (F.col("waiting") - F.coalesce("k", F.lit(0))).alias("waiting"),
-            (F.col("done") | settles).alias("done"))
+            ready.alias("settled"))
         # Observed while writing: how many assignments the next round would settle.
-        state, stats, path = write_table(updated, "paths", {
-            "ready": F.sum((~F.col("done") & (F.col("waiting") == F.lit(0))).cast("int"))})
-        release(spark, previous)
-        previous = path
+        written, stats, path = write_table(updated, "paths", {
+            "ready": F.sum((~F.col("settled") & (F.col("waiting") == F.lit(0))).cast("int"))})
+        settled_parts.append(written.filter(F.col("settled")).drop("settled"))
+        round_paths.append(path)
+        active = written.filter(~F.col("settled")).drop("settled")
         if not stats.get("ready"):
             break
+        if (i + 1) % COMPACT_EVERY == 0:
+            # Fold the settled rows of earlier rounds into one table so the
+            # result's plan stays small; the last round's table feeds the next.
+            folded, _, folded_path = write_table(_union(settled_parts), "settled")
+            for old in round_paths[:-1]:
+                release(spark, old)
+            settled_parts, round_paths = [folded], [folded_path, round_paths[-1]]
     else:
         raise RuntimeError(f"critical paths did not settle within {max_rounds} rounds")
-    cyc = ~F.col("done")
-    return state.select(
-        F.col("node").alias("assignment_id"),
-        F.when(~cyc, F.col("chain_hours")).alias("chain_hours"),
-        F.when(~cyc, F.col("chain_length")).cast("int").alias("chain_length"),
-        cyc.alias("blocked_by_cycle"))
+    done = _union(settled_parts).select(
+        F.col("node").alias("assignment_id"), "chain_hours",
+        F.col("chain_length").cast("int").alias("chain_length"), F.lit(False).alias("blocked_by_cycle"))
+    blocked = active.select(
+        F.col("node").alias("assignment_id"), F.lit(None).cast("bigint").alias("chain_hours"),
+        F.lit(None).cast("int").alias("chain_length"), F.lit(True).alias("blocked_by_cycle"))
+    return done.unionByName(blocked)
