@@ -65,23 +65,24 @@ def peel(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
     behind one.
     """
     indegree = edges.groupBy(F.col(dst).alias("i_node")).agg(F.count(F.lit(1)).alias("waiting"))
-    state = (nodes.join(indegree, nodes.node == indegree.i_node, "left")
-             .select("node", F.coalesce("waiting", F.lit(0)).alias("waiting"), F.lit(False).alias("done")))
-    ready = ~F.col("done") & (F.col("waiting") == F.lit(0))
+    # Removed nodes are dropped at once, so each round reads only the nodes left.
+    left = (nodes.join(indegree, nodes.node == indegree.i_node, "left")
+            .select("node", F.coalesce("waiting", F.lit(0)).alias("waiting")))
+    ready = F.col("waiting") == F.lit(0)
     previous = None
     spark = nodes.sparkSession
     for _ in range(max_rounds):
-        removed = state.filter(ready).select(F.col("node").alias("p"))
+        removed = left.filter(ready).select(F.col("node").alias("p"))
         lowered = (edges.join(removed, edges[src] == removed.p)
                    .groupBy(F.col(dst).alias("o_node")).agg(F.count(F.lit(1)).alias("k")))
-        updated = (state.join(lowered, state.node == lowered.o_node, "left")
-                   .select("node", (F.col("waiting") - F.coalesce("k", F.lit(0))).alias("waiting"),
-                           (F.col("done") | ready).alias("done")))
-        state, stats, path = write_table(updated, "peel", {"ready": F.sum(ready.cast("int"))})
+        kept = left.filter(~ready)
+        updated = (kept.join(lowered, kept.node == lowered.o_node, "left")
+                   .select("node", (F.col("waiting") - F.coalesce("k", F.lit(0))).alias("waiting")))
+        left, stats, path = write_table(updated, "peel", {"ready": F.sum(ready.cast("int"))})
         release(spark, previous)
         previous = path
         if not stats.get("ready"):
-            return state.filter(~F.col("done")).select("node")
+            return left.select("node")
     raise RuntimeError(f"peeling did not finish within {max_rounds} rounds")
 
 
