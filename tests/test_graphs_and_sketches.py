@@ -160,6 +160,17 @@ def test_critical_path_matches_recursion(spark, folder):
     assert got == expected
 
 
+def test_peel_keeps_what_lies_on_or_behind_a_cycle(spark):
+    # Made-up graph: a -> b -> (c <-> d) -> e -> f, a self link on g, g -> h, and a lone edge i -> j.
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("d", "c"), ("d", "e"), ("e", "f"),
+                                   ("g", "g"), ("g", "h"), ("i", "j")], "src string, dst string")
+    nodes = edges.selectExpr("src AS node").union(edges.selectExpr("dst AS node")).distinct()
+    behind = {r[0] for r in graph.peel(nodes, edges).collect()}
+    assert behind == {"c", "d", "e", "f", "g", "h"}
+    ahead = {r[0] for r in graph.peel(nodes, edges, "dst", "src").collect()}
+    assert ahead == {"a", "b", "c", "d", "g"}
+
+
 def test_critical_path_folds_round_tables(spark, monkeypatch):
     import datetime as dt
     monkeypatch.setattr(graph, "COMPACT_EVERY", 3)
