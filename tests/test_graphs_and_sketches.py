@@ -171,6 +171,20 @@ def test_peel_keeps_what_lies_on_or_behind_a_cycle(spark):
     assert ahead == {"a", "b", "c", "d", "g"}
 
 
+def test_closure_and_cycles_fold_round_tables(spark, monkeypatch):
+    import datetime as dt
+    monkeypatch.setattr(graph, "COMPACT_EVERY", 2)
+    # Made-up links: a chain of 10 closed into one loop, with a tail leaving it.
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(9)] + [("n9", "n0"), ("n4", "t0"), ("t0", "t1")]
+    links = spark.createDataFrame([(a, b, "assignmentDependency", False, dt.datetime(2020, 1, 1)) for a, b in edges],
+                                  "origin_id string, target_id string, liaison_type_name string, "
+                                  "is_deleted boolean, date_created timestamp_ntz")
+    closure = {(r[0], r[1]): r[2] for r in graph.dependency_closure(links).collect()}
+    assert closure == bfs_closure(set(edges))
+    cycles = {r["id"]: (r["component"], r["cycle_size"]) for r in graph.dependency_cycles(links).collect()}
+    assert cycles == {f"n{i}": ("n0", 10) for i in range(10)}
+
+
 def test_critical_path_folds_round_tables(spark, monkeypatch):
     import datetime as dt
     monkeypatch.setattr(graph, "COMPACT_EVERY", 3)

@@ -43,11 +43,16 @@ def dependency_closure(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                                     "closure", {"n": F.count(F.lit(1))})
         if not stats.get("n"):
             return reach.select("ancestor", "descendant", F.col("hops").cast("int"))
-        levels.append(new)
+        levels = _folded(levels + [new], "closure")
         frontier = new
     raise RuntimeError(f"dependency closure did not finish within {max_rounds} rounds")
 
 
+def _folded(frames: list[DataFrame], kind: str) -> list[DataFrame]:
+    """``frames``, written as one table once there are ``COMPACT_EVERY`` of them, so plans stay small."""
+    return [materialize(_union(frames), kind)] if len(frames) >= COMPACT_EVERY else frames
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -141,7 +146,7 @@ def _reaching_root(labels: DataFrame, edges: DataFrame, max_rounds: int) -> Data
                                     {"n": F.count(F.lit(1))})
         if not stats.get("n"):
             return seen
-        marked.append(new)
+        marked = _folded(marked + [new], "marked")
         frontier = new
     raise RuntimeError(f"component marking did not finish within {max_rounds} rounds")
 
