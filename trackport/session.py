@@ -35,19 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that reliable checkpoints and job state go to.
 
     It is read from the session (``spark.checkpoint.dir`` or a folder set on
-    the SparkContext). A cluster must name a folder every executor can reach;
-    trackport never falls back to a machine-local temporary folder.
+    the SparkContext). Where none is set, a folder in the session's warehouse
+    is used, which executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "trackport needs a shared checkpoint folder: set spark.checkpoint.dir")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, kind: str) -> str:
