@@ -7,13 +7,14 @@ round) and observes the loop's stop condition while writing. Repeated links coun
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackport.operators.links import association_edges, dependency_edges
 from trackport.session import materialize, release, write_table
 
-MAX_ROUNDS = 10_000
 # Iterative jobs fold the per-round tables of finished rows every this many rounds.
 COMPACT_EVERY = 32
 
@@ -23,7 +24,7 @@ def _edges(liaison: DataFrame) -> DataFrame:
             .select(F.col("origin_id").alias("src"), F.col("target_id").alias("dst")).distinct())
 
 
-def dependency_closure(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def dependency_closure(liaison: DataFrame) -> DataFrame:
     """(ancestor, descendant, hops): every pair joined by a dependency path, with the fewest hops.
 
     Breadth-first and semi-naive: each round extends only the pairs found in the
@@ -34,7 +35,7 @@ def dependency_closure(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     frontier = edges.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"),
                             F.lit(1).alias("hops"))
     levels = [frontier]
-    for _ in range(max_rounds):
+    while True:
         reach = _union(levels)
         step = (frontier.join(edges, frontier.descendant == edges.src)
                 .select("ancestor", F.col("dst").alias("descendant"), (F.col("hops") + 1).alias("hops"))
@@ -45,7 +46,6 @@ def dependency_closure(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             return reach.select("ancestor", "descendant", F.col("hops").cast("int"))
         levels = _folded(levels + [new], "closure")
         frontier = new
-    raise RuntimeError(f"dependency closure did not finish within {max_rounds} rounds")
 
 
 def _folded(frames: list[DataFrame], kind: str) -> list[DataFrame]:
@@ -60,8 +60,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def peel(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
-         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def peel(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node): the nodes left after repeatedly removing every node with no edge from a kept node.
 
     Edges run ``src`` to ``dst``; swap the two to peel from the other end. Each
@@ -76,7 +75,7 @@ def peel(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
     ready = F.col("waiting") == F.lit(0)
     previous = None
     spark = nodes.sparkSession
-    for _ in range(max_rounds):
+    while True:
         removed = left.filter(ready).select(F.col("node").alias("p"))
         lowered = (edges.join(removed, edges[src] == removed.p)
                    .groupBy(F.col(dst).alias("o_node")).agg(F.count(F.lit(1)).alias("k")))
@@ -88,7 +87,6 @@ def peel(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
         previous = path
         if not stats.get("ready"):
             return left.select("node")
-    raise RuntimeError(f"peeling did not finish within {max_rounds} rounds")
 
 
 def _within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def _within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(keep, edges.src == keep.k, "left_semi").join(keep, edges.dst == keep.k, "left_semi")
 
 
-def _smallest_ancestor(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _smallest_ancestor(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): the smallest id that reaches each node (itself included).
 
     Labels flow along edges, then each node also takes its label's label: the
@@ -106,7 +104,7 @@ def _smallest_ancestor(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> D
     labels = nodes.select("node", F.col("node").alias("label"))
     previous = None
     spark = nodes.sparkSession
-    for _ in range(max_rounds):
+    while True:
         via = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
         stepped = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
         hop = stepped.select(F.col("node").alias("h_id"), F.col("label").alias("h_label"))
@@ -121,10 +119,9 @@ def _smallest_ancestor(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> D
         labels = written.select("node", "label")
         if not stats.get("moved"):
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
-def _reaching_root(labels: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _reaching_root(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): nodes that reach the root of their label, the root's strong component.
 
     The root of label c is node c itself. Marks spread backwards from the roots
@@ -138,7 +135,7 @@ def _reaching_root(labels: DataFrame, edges: DataFrame, max_rounds: int) -> Data
     marked = [materialize(labels.filter(F.col("node") == F.col("label"))
                           .select("node", F.col("label").alias("component")), "marked")]
     frontier = marked[0]
-    for _ in range(max_rounds):
+    while True:
         seen = _union(marked)
         reached = (same.join(frontier, same.dst == frontier.node)
                    .select(F.col("src").alias("node"), "component").distinct())
@@ -148,10 +145,9 @@ def _reaching_root(labels: DataFrame, edges: DataFrame, max_rounds: int) -> Data
             return seen
         marked = _folded(marked + [new], "marked")
         frontier = new
-    raise RuntimeError(f"component marking did not finish within {max_rounds} rounds")
 
 
-def dependency_cycles(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def dependency_cycles(liaison: DataFrame) -> DataFrame:
     """(id, component, cycle_size): ids on a directed dependency cycle (a self link included).
 
     ``component`` is the smallest id of the strong component (the loop) the id
@@ -164,23 +160,21 @@ def dependency_cycles(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     edges = materialize(_edges(liaison), "edges")
     ends = (edges.select(F.col("src").alias("node"))
             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    # peel and _smallest_ancestor return tables read back from the checkpoint folder.
-    behind = peel(ends, edges, max_rounds=max_rounds)
-    core = peel(behind, _within(edges, behind), "dst", "src", max_rounds)
-    core_edges = materialize(_within(edges, core), "core_edges")
-    found = []
-    for _ in range(max_rounds):
-        labels = _smallest_ancestor(core, core_edges, max_rounds)
-        components, stats, _ = write_table(_reaching_root(labels, core_edges, max_rounds),
+    core, core_edges, found = ends, edges, []
+    while True:
+        # Ids between two loops become ends once a loop is removed, so both ends are peeled again.
+        behind = peel(core, core_edges)
+        core = peel(behind, _within(core_edges, behind), "dst", "src")
+        core_edges = materialize(_within(core_edges, core), "core_edges")
+        labels = _smallest_ancestor(core, core_edges)
+        components, stats, _ = write_table(_reaching_root(labels, core_edges),
                                            "components", {"n": F.count(F.lit(1))})
         found.append(components)
         core, left, _ = write_table(core.join(components, "node", "left_anti"), "core",
                                     {"n": F.count(F.lit(1))})
         if not left.get("n"):
             break
-        core_edges = materialize(_within(core_edges, core), "core_edges")
-    else:
-        raise RuntimeError(f"strong components did not settle within {max_rounds} rounds")
+        core_edges = _within(core_edges, core)
     members = _union(found)
     sizes = members.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("cycle_size"))
     loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("l"))
@@ -190,19 +184,21 @@ def dependency_cycles(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
             .select(F.col("node").alias("id"), "component", F.col("cycle_size").cast("bigint")))
 
 
-def association_components(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, component, size): clusters of ids joined by live associations; component is the smallest id.
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """(id, component): the smallest id that each id of the undirected pairs (src, dst) is joined to.
 
     Minimum-label propagation with pointer shortcuts: each round every id takes
     the smallest label among itself and its neighbours, then the label of its
     label, which roughly halves the distance labels still have to travel.
     """
-    pairs = association_edges(liaison).select(F.col("id").alias("src"), F.col("other").alias("dst"))
-    edges = materialize(pairs.filter(F.col("src") != F.col("dst")).distinct(), "edges")
-    labels = pairs.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label"))
+    both = pairs.select("src", "dst").unionByName(
+        pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = materialize(both.distinct(), "edges")
+    labels = edges.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label"))
+    edges = edges.filter(F.col("src") != F.col("dst"))
     previous = None
-    spark = liaison.sparkSession
-    for _ in range(max_rounds):
+    spark = pairs.sparkSession
+    while True:
         via = (edges.join(labels, edges.src == labels.id)
                .select(F.col("dst").alias("id"), F.col("label")))
         stepped = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
@@ -218,15 +214,19 @@ def association_components(liaison: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         previous = path
         labels = written.select("id", "label")
         if not stats.get("moved"):
-            sizes = labels.groupBy(F.col("label").alias("component")).agg(
-                F.count(F.lit(1)).alias("size"))
-            return (labels.join(sizes, labels.label == sizes.component)
-                    .select("id", "component", F.col("size").cast("bigint")))
-    raise RuntimeError(f"association clusters did not settle within {max_rounds} rounds")
+            return labels.withColumnRenamed("label", "component")
+
+
+def association_components(liaison: DataFrame) -> DataFrame:
+    """(id, component, size): clusters of ids joined by live associations; component is the smallest id."""
+    members = connected_components(association_edges(liaison).select(
+        F.col("id").alias("src"), F.col("other").alias("dst")))
+    sizes = members.groupBy(F.col("component").alias("label")).agg(F.count(F.lit(1)).alias("size"))
+    return (members.join(sizes, members.component == sizes.label)
+            .select("id", "component", F.col("size").cast("bigint")))
 
 
-def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
-                        max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def critical_path_hours(liaison: DataFrame, assignment: DataFrame) -> DataFrame:
     """Per assignment: the longest chain of estimated hours along dependency links ending at it.
 
     Columns: assignment_id, chain_hours (its own hours plus the heaviest chain of
@@ -261,7 +261,7 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
     settled_parts: list[DataFrame] = []
     round_paths: list[str] = []
     spark = liaison.sparkSession
-    for i in range(max_rounds):
+    for i in count():
         sources = active.filter(ready).select(F.col("node").alias("p"), F.col("chain_hours").alias("p_hours"),
                                               F.col("chain_length").alias("p_len"))
         offers = (dag.join(sources, dag.src == sources.p)
@@ -293,8 +293,6 @@ def critical_path_hours(liaison: DataFrame, assignment: DataFrame,
             for old in round_paths[:-1]:
                 release(spark, old)
             settled_parts, round_paths = [folded], [folded_path, round_paths[-1]]
-    else:
-        raise RuntimeError(f"critical paths did not settle within {max_rounds} rounds")
     done = _union(settled_parts).select(
         F.col("node").alias("assignment_id"), "chain_hours",
         F.col("chain_length").cast("int").alias("chain_length"), F.lit(False).alias("blocked_by_cycle"))
