@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trackport.llm.exact_dedup import mark_copies
 from trackport.llm.line_dedup import drop_shared_lines
 from trackport.llm.license_scan import scan_licenses
+from trackport.llm.ngram_join import near_components
 from trackport.llm.packing import pack_documents
 from trackport.llm.quality_rules import MEASURES, score_quality
 from trackport.llm.source_mix import mix_sources
@@ -64,3 +65,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document names and where."""
     return scan_licenses(documents(spark, root))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with its group of near copies: three-word shingles, similarity 0.9 or more."""
+    return near_components(documents(spark, root), width=3, percent=90)
