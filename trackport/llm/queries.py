@@ -21,6 +21,8 @@ from trackport.llm.quality_rules import MEASURES, score_quality
 from trackport.llm.source_mix import mix_sources
 from trackport.llm.texts import documents
 from trackport.llm.token_counts import count_tokens
+from trackport.llm.toxicity import fit_classifier, score_toxicity
+from trackport.sources.tables import read_table
 
 
 def _tokenizer(name: str) -> str:
@@ -70,3 +72,11 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Each document with its group of near copies: three-word shingles, similarity 0.9 or more."""
     return near_components(documents(spark, root), width=3, percent=90)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document; a fifth of all ids is never trained on."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = fit_classifier(docs, read_table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
