@@ -160,3 +160,11 @@ def score_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_di
     odd = (F.col("class_distance") > max_class_distance) | (
         F.coalesce(F.col("word_distance"), F.lit(0.0)) > max_word_distance)
     return rows.withColumn("base_failed", failed).withColumn("kept", ~(failed | odd))
+
+
+def drop_poor(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` without the rows that fail the quality rules; its columns stay as they are."""
+    # Numbered names keep columns apart from the measures of the same name.
+    own = {name: f"_in{i}" for i, name in enumerate(docs.columns)}
+    scored = score_quality(docs.toDF(*own.values()), text=own[text], lang=own[lang])
+    return scored.where("kept").select(*(F.col(c).alias(name) for name, c in own.items()))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trackport.llm.exact_dedup import mark_copies
 from trackport.llm.line_dedup import drop_shared_lines
+from trackport.llm.html_text import extract_text
 from trackport.llm.license_scan import scan_licenses
 from trackport.llm.ngram_join import near_components
 from trackport.llm.packing import pack_documents
@@ -80,3 +81,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     network = fit_classifier(docs, read_table(spark, root, "labels").where(~held_out))
     return score_toxicity(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

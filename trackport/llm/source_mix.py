@@ -146,11 +146,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
             .drop("_source", "_prior", "_tilt", "_key", "_of", "_moves"))
 
 
-def take_mix(docs: DataFrame, **options: object) -> DataFrame:
+def take_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+             ceiling: int = 2, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, its columns unchanged."""
+    # Numbered names keep columns apart from the results of the same name.
     names = docs.columns
-    own = docs.toDF(*(f"_in{i}" for i in range(len(names))))
-    found = {role: f"_in{names.index(options.pop(role, role))}" for role in ("text", "doc_id", "source")}
-    return (mix_sources(own, **found, **options).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*(F.col(c).alias(name) for c, name in zip(own.columns, names))))
+    own = {name: f"_in{i}" for i, name in enumerate(names)}
+    mixed = mix_sources(docs.toDF(*own.values()), weights, share, ceiling,
+                        text=own[text], doc_id=own[doc_id], source=own[source])
+    return (mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*(F.col(c).alias(name) for name, c in own.items())))

@@ -47,7 +47,7 @@ def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, list[str
     """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start = held = 0
-    for i, size in enumerate([*sizes, max_bytes]):
+    for i, size in enumerate([*sizes, max_bytes + 1]):
         if i > start and held + size > max_bytes:
             yield start, [text or "" for text in texts.slice(start, i - start).to_pylist()]
             start, held = i, 0
