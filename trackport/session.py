@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -51,6 +53,25 @@ def scratch_path(spark: SparkSession, kind: str) -> str:
     return f"{base}/trackport-{kind}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files when it ends: its written result replaces them.
+
+    Otherwise they stay on the executors until the driver happens to collect its
+    garbage, and a job of many rounds holds the files of all of them.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_table(df: DataFrame, kind: str = "round",
                 metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict, str]:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
@@ -66,10 +87,10 @@ def write_table(df: DataFrame, kind: str = "round",
     if metrics:
         observation = Observation(f"trackport_{kind}")
         df = df.observe(observation, *[c.alias(name) for name, c in metrics.items()])
+    with _shuffles_dropped(spark):
         df.write.parquet(path)
+    if metrics:
         observed = observation.get
-    else:
-        df.write.parquet(path)
     return spark.read.parquet(path), observed, path
 
 
