@@ -38,8 +38,10 @@ def field_text(c: Column, dtype: T.DataType) -> Column:
         return c.cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(c))
+    if isinstance(dtype, T.MapType):
+        c = F.map_from_entries(F.array_sort(F.map_entries(c)))  # equal maps may list entries in another order
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
+        return F.to_json(c, {"ignoreNullFields": "false"})
     return c.cast("string")
 
 

@@ -252,20 +252,24 @@ def reconcile_pre_snapshot(spark: SparkSession, root: str, store_dir: str | None
 
 
 def reconcile_post_report(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Pre snapshot of the pre schema, then the post run over the migrated schema."""
+    """The post run over the migrated schema, against the open snapshot of ``store_dir``.
+
+    Without a kept store, a fresh one gets its pre snapshot first.
+    """
     store_root = store_dir or scratch_path(spark, "reconcile")
     store = reconcile.SnapshotStore(spark, store_root)
-    if store.open_run() is None:
+    if store_dir is None:
         reconcile.take_pre_snapshot(spark, store, pre_schema(spark, root))
     return reconcile.post_report(spark, store, post_schema(spark, root), f"{store_root}/report.csv")
 
 
 def reconcile_run(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Run the single entry point twice: on the pre schema, then on the migrated one."""
+    """Run the single entry point on the pre schema, unless a snapshot is open, then on the migrated one."""
     store_root = store_dir or scratch_path(spark, "reconcile")
     store = reconcile.SnapshotStore(spark, store_root)
     report = f"{store_root}/report.csv"
-    reconcile.reconcile_run(spark, store, pre_schema(spark, root), report)
+    if store.open_run() is None:
+        reconcile.reconcile_run(spark, store, pre_schema(spark, root), report)
     return reconcile.reconcile_run(spark, store, post_schema(spark, root), report)
 
 
@@ -280,9 +284,14 @@ def row_digest_snapshot(spark: SparkSession, root: str, store_dir: str | None =
 
 
 def row_diff_from_digests(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Take the pre snapshot with row digests, then compare the migrated tables against them."""
+    """Compare the migrated tables with the row digests of the open snapshot.
+
+    The pre tables are read only if the store has no open snapshot with digests.
+    """
     store = reconcile.SnapshotStore(spark, store_dir or scratch_path(spark, "reconcile"))
-    run_id, _ = reconcile.take_pre_snapshot(spark, store, pre_schema(spark, root), with_row_digests=True)
+    run_id = store.open_run()
+    if run_id is None or not store.has(run_id, "row_digests"):
+        run_id, _ = reconcile.take_pre_snapshot(spark, store, pre_schema(spark, root), with_row_digests=True)
     return reconcile.row_diff_from_digests(spark, store, run_id, keyed(post_schema(spark, root)))
 
 

@@ -23,6 +23,7 @@ from trackport.plans.export import live_headers
 from trackport.sources.tables import Tracker
 
 DEFAULT_MAX_ROWS = 4500
+MAX_KEY = (1 << 63) - 1
 WINDOWS_PER_BLOCK = 10_000
 
 
@@ -53,12 +54,12 @@ def file_plan(stats: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     single = named.filter(F.col("n") < max_rows).select(
         single_file_name(F.col("mission_id")).alias("file_name"), "mission_id",
         F.lit(None).cast("bigint").alias("key_lo"), F.lit(None).cast("bigint").alias("key_hi"))
-    n_windows = F.floor((F.col("max_key") - F.col("min_key")) / F.lit(width)).cast("bigint") + 1
+    n_windows = F.expr(f"(max_key - min_key) div {width}") + 1  # whole numbers: keys may pass 2^53
     chunked = (named.filter(F.col("n") >= max_rows)
                .select("mission_id", "min_key", n_windows.alias("windows"))
                .select("*", F.explode(F.sequence(
                    F.lit(0).cast("bigint"),
-                   F.floor((F.col("windows") - 1) / F.lit(WINDOWS_PER_BLOCK)).cast("bigint")))
+                   F.expr(f"(windows - 1) div {WINDOWS_PER_BLOCK}")))
                    .alias("block"))
                .repartition("mission_id", "block"))
     first = F.col("block") * F.lit(WINDOWS_PER_BLOCK)
@@ -66,7 +67,8 @@ def file_plan(stats: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     windows = (chunked.select("mission_id", "min_key", F.explode(F.sequence(first, last)).alias("j"))
                .select("mission_id", (F.col("min_key") + F.col("j") * F.lit(width)).alias("key_lo")))
     windows = windows.select(part_file_name(F.col("mission_id"), F.col("key_lo")).alias("file_name"),
-                             "mission_id", "key_lo", (F.col("key_lo") + F.lit(max_rows)).alias("key_hi"))
+                             "mission_id", "key_lo", F.coalesce(
+                                 F.try_add("key_lo", F.lit(max_rows)), F.lit(MAX_KEY)).alias("key_hi"))
     return single.unionByName(windows)
 
 
@@ -83,7 +85,7 @@ def assign_files(rows: DataFrame, stats: DataFrame, max_rows: int = DEFAULT_MAX_
         F.col("min_key").alias("s_min")))
     keyed = rows.filter(F.col("mission_id").isNotNull()).withColumn("key", numeric_key(id_column))
     j = keyed.join(s, keyed.mission_id == s.s_mission, "inner")
-    lo = F.col("s_min") + F.floor((F.col("key") - F.col("s_min")) / F.lit(width)).cast("bigint") * F.lit(width)
+    lo = F.col("key") - F.pmod(F.col("key") - F.col("s_min"), F.lit(width))
     name = F.when(F.col("s_n") < max_rows, single_file_name(F.col("mission_id"))).otherwise(
         part_file_name(F.col("mission_id"), lo))
     return j.withColumn("file_name", name).drop("s_mission", "s_n", "s_min")

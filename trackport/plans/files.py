@@ -66,19 +66,23 @@ def _lines(assigned: DataFrame, manifest: DataFrame, labels: Sequence[str],
     return headers.unionByName(data)
 
 
+def _quarantine(rows: DataFrame, out_dir: str, quarantine_dir: str | None) -> None:
+    """Store the rows that belong to no file, by default beside ``out_dir``."""
+    (rows.filter(F.col("mission_id").isNull()).select(*OUTPUT_COLUMNS)
+     .write.mode("overwrite").parquet(quarantine_dir or f"{out_dir.rstrip('/')}_quarantine"))
+
+
 def _write(t: Tracker, out_dir: str, max_rows: int, labels: Sequence[str], empty_as_null: bool,
            line_sep: str, quarantine_dir: str | None) -> tuple[DataFrame, list[str]]:
     rows = export_rows(t).persist()
     try:
-        stats = mission_stats(t)
+        stats = materialize(mission_stats(t), "stats")
         manifest = materialize(export_manifest(rows, stats, max_rows))
         assigned = assign_files(rows, stats, max_rows)
         order = [F.col("_kind")] + file_order()
         written = write_named_files(_lines(assigned, manifest, labels, empty_as_null), out_dir,
                                     order, line_sep)
-        if quarantine_dir:
-            (rows.filter(F.col("mission_id").isNull()).select(*OUTPUT_COLUMNS)
-             .write.mode("overwrite").parquet(quarantine_dir))
+        _quarantine(rows, out_dir, quarantine_dir)
     finally:
         rows.unpersist()
     return manifest, written
@@ -88,8 +92,8 @@ def export_csv_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_ROWS,
                      quarantine_dir: str | None = None) -> DataFrame:
     """Write one CSV file per manifest row into ``out_dir``; return the manifest.
 
-    Rows whose folder has no mission are never written to a file; with
-    ``quarantine_dir`` they are stored there as Parquet.
+    Rows whose folder has no mission are never written to a file; they are
+    stored as Parquet in ``quarantine_dir``, by default ``<out_dir>_quarantine``.
     """
     manifest, _ = _write(t, out_dir, max_rows, EXPORT_LABELS, False, "\n", quarantine_dir)
     return manifest
@@ -103,7 +107,7 @@ def export_fixed_header_csv(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MA
     columns = [label_column(label) for label in labels]
     schema = ", ".join(f"`{c}` string" for c in columns)
     back = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(written))
+            .option("escape", '"').option("lineSep", "\r\n").csv(written))
     return back.select(F.col("_metadata.file_name").alias("file_name"),
                        *[F.col(c) for c in ("assignment_id",) + tuple(c for c in EXPORT_COLUMNS[1:])])
 
@@ -114,16 +118,22 @@ def file_row_order(t: Tracker, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     A file holds at most ``max_rows + 1`` keys, so numbering within a file is
     a bounded window.
     """
-    assigned = assign_files(export_rows(t), mission_stats(t), max_rows)
+    assigned = assign_files(export_rows(t), materialize(mission_stats(t), "stats"), max_rows)
     w = Window.partitionBy("file_name").orderBy(*file_order())
     return assigned.select("file_name", "assignment_id", "assigned_to", "estimation_start",
                            F.row_number().over(w).cast("bigint").alias("position"))
 
 
-def export_capped_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Write each mission's rows, in file order, as consecutive files of at most ``max_rows`` rows."""
-    stats = mission_stats(t).filter(F.col("mission_id").isNotNull())
-    rows = export_rows(t).filter(F.col("mission_id").isNotNull())
+def export_capped_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_ROWS,
+                        quarantine_dir: str | None = None) -> DataFrame:
+    """Write each mission's rows, in file order, as consecutive files of at most ``max_rows`` rows.
+
+    Rows without a mission are stored in ``quarantine_dir`` as ``export_csv_files`` does.
+    """
+    stats = materialize(mission_stats(t).filter(F.col("mission_id").isNotNull()), "stats")
+    exported = materialize(export_rows(t), "export")
+    _quarantine(exported, out_dir, quarantine_dir)
+    rows = exported.filter(F.col("mission_id").isNotNull())
     order = [F.asc_nulls_last("mission_id")] + file_order()
     ranged = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))

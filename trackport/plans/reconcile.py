@@ -33,6 +33,7 @@ from trackport.functions.digest import (
 )
 from trackport.functions.expressions import numeric_key
 from trackport.plans.fingerprint import fingerprint_schema
+from trackport.session import materialize
 from trackport.sinks.csv_files import write_single_csv
 from trackport.sinks.fs import FileStore
 from trackport.sources.catalog import KEYED_TABLES
@@ -268,7 +269,7 @@ def keyless_row_diff(pre: DataFrame, post: DataFrame) -> DataFrame:
 def changed_key_ranges(pre: DataFrame, post: DataFrame, width: int = 100_000) -> DataFrame:
     """(range_lo, pre_rows, post_rows) for key ranges whose row multisets differ."""
     def side(df: DataFrame, is_pre: bool) -> DataFrame:
-        lo = F.floor(numeric_key("id") / F.lit(width)).cast("bigint") * F.lit(width)
+        lo = numeric_key("id") - F.pmod(numeric_key("id"), F.lit(width))
         return df.select(lo.alias("range_lo"), row_md5(df).alias("row_md5"),
                          F.lit(is_pre).alias("is_pre"))
     u = side(pre, True).unionByName(side(post, False))
@@ -326,7 +327,8 @@ def unicode_only_changes(pre: Mapping[str, DataFrame], post: Mapping[str, DataFr
     Only the rows of changed ids are normalised (Arrow-batched), after a
     semi-join on the row-level difference.
     """
-    changed = row_diff(pre, post).filter(F.col("change") == "changed").select("table_name", "key")
+    changed = materialize(
+        row_diff(pre, post).filter(F.col("change") == "changed").select("table_name", "key"), "changed")
     names = keyed_pairs(pre, post)
 
     def side(schema: Mapping[str, DataFrame]) -> DataFrame:
@@ -336,7 +338,10 @@ def unicode_only_changes(pre: Mapping[str, DataFrame], post: Mapping[str, DataFr
                 continue
             ids = changed.filter(F.col("table_name") == n).select(F.col("key").alias("id"))
             rows = schema[n].join(ids, "id", "left_semi")
-            frames.append(keyed_digests(n, _normalised(rows)))
+            # The key is the id as stored: an id in decomposed form keeps its own key.
+            normal = _normalised(rows.withColumn("_key", F.encode("id", "UTF-8")))
+            frames.append(normal.select(F.lit(n).alias("table_name"), F.decode("_key", "UTF-8").alias("key"),
+                                        row_md5(normal, rows.columns).alias("row_md5")))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -383,30 +388,20 @@ def reconcile_empty_as_null(spark: SparkSession, pre: Mapping[str, DataFrame],
 
 
 def sampled_row_diff_rate(pre: Mapping[str, DataFrame], post: Mapping[str, DataFrame],
-                          rate: float = 0.1, seed: str = "trackport",
-                          min_sample: int = 20_000) -> DataFrame:
+                          rate: float = 0.1, seed: str = "trackport") -> DataFrame:
     """(table_name, approx_changed_share, sampled_ids) from a hash sample of ids.
 
-    An id is sampled when a hash of the id (and a seed) falls below the table's
-    rate, so both sides keep the same ids and every row of a sampled id; the
-    filter runs before the comparison's shuffle. ``rate`` is the rate for large
-    tables. A table too small to give ``min_sample`` ids at that rate is sampled
-    at the rate that does (all ids when it has fewer), since a few hundred
-    sampled ids cannot bound the error; the saving matters only for large tables.
+    An id is sampled when a hash of the id (and a seed) falls below ``rate``, so
+    both sides keep the same ids and every row of a sampled id; the filter runs
+    before the comparison's shuffle. The error shrinks with the sampled ids: a
+    caller with small tables should pass a higher rate.
     """
     buckets = 1 << 24
+    chosen = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(buckets))
+              < F.lit(int(round(rate * buckets))))
     names = keyed_pairs(pre, post)
-    frames_a, frames_b = [], []
-    for n in names:
-        size = max(pre[n].count() if n in pre else 0, post[n].count() if n in post else 0, 1)
-        table_rate = min(1.0, max(rate, min_sample / size))
-        chosen = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(buckets))
-                  < F.lit(int(round(table_rate * buckets))))
-        if n in pre:
-            frames_a.append(keyed_digests(n, pre[n].filter(chosen)))
-        if n in post:
-            frames_b.append(keyed_digests(n, post[n].filter(chosen)))
-    a, b = _union_all(frames_a), _union_all(frames_b)
+    a = _union_all([keyed_digests(n, pre[n].filter(chosen)) for n in names if n in pre])
+    b = _union_all([keyed_digests(n, post[n].filter(chosen)) for n in names if n in post])
     changed = diff_digests(a, b).groupBy("table_name").agg(F.count(F.lit(1)).alias("changed"))
     ids = (a.select("table_name", "key").unionByName(b.select("table_name", "key")).distinct()
            .groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_ids")))

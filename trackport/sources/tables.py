@@ -69,7 +69,11 @@ def read_table(spark: SparkSession, root: str, name: str, declared: bool = True)
     reader = spark.read
     base = name[4:] if name.startswith("mig_") else name
     if declared and base in DECLARED_SCHEMAS:
-        reader = reader.schema(DECLARED_SCHEMAS[base])
+        schema = DECLARED_SCHEMAS[base]
+        stored = {c.lower() for c in reader.parquet(table_path(root, name)).columns}
+        if missing := [c for c in schema.names if c.lower() not in stored]:
+            raise ValueError(f"table {name} has no column {', '.join(missing)}")
+        reader = spark.read.schema(schema)
     return reader.parquet(table_path(root, name))
 
 
