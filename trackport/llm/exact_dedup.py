@@ -50,16 +50,21 @@ def _is_set(bits: Column, bit: Column) -> Column:
     return F.coalesce(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1, F.lit(False))
 
 
+def mark_repeated(rows: DataFrame) -> DataFrame:
+    """Add ``_again``: false only where no other row has the same value in column ``_hash``."""
+    blocks = repeated_filter(rows.select("_hash"))
+    rows = rows.withColumn("_block", _block(F.col("_hash"))).join(F.broadcast(blocks), "_block", "left")
+    again = F.lit(True)
+    for bit in _probes(F.col("_hash")):
+        again = again & _is_set(F.col("_bits"), bit)
+    return rows.withColumn("_again", again).drop("_block", "_bits")
+
+
 def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """``docs`` with the results of ``mark_copies`` in working columns."""
     lowered = ascii_lower(plain(text))
-    blocks = repeated_filter(docs.select(F.xxhash64(lowered).alias("_hash")))
-    rows = docs.withColumn("_hash", F.xxhash64(lowered)).withColumn("_text_sha256", F.sha2(lowered, 256))
-    rows = rows.withColumn("_block", _block(F.col("_hash"))).join(F.broadcast(blocks), "_block", "left")
-    may_repeat = F.lit(True)
-    for bit in _probes(F.col("_hash")):
-        may_repeat = may_repeat & _is_set(F.col("_bits"), bit)
-    rows = rows.withColumn("_again", may_repeat).drop("_block", "_bits", "_hash")
+    rows = mark_repeated(docs.withColumn("_hash", F.xxhash64(lowered))).drop("_hash")
+    rows = rows.withColumn("_text_sha256", F.sha2(lowered, 256))
 
     single = rows.where(~F.col("_again")).withColumns({
         "_keep_id": F.col(doc_id), "_group_size": F.lit(1).cast("bigint"), "_kept": F.lit(True)})

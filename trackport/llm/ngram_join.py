@@ -1,11 +1,12 @@
 """Near duplicates by word-shingle Jaccard similarity: an exact join on parity sketches.
 
-Every shingle flips one bit of its document's sketch, so the Hamming distance of
-two sketches never exceeds the symmetric difference of their shingle sets. Two
-similar sets differ in at most d shingles, so of d + 1 segments of the sketch
-one is equal: documents that share a segment are candidates, and no link is
-missed. d grows with the size of the sets, so sets are compared in size bands
-with a segment count each.
+Every shingle is XORed into one segment of its document's sketch, so two sketches
+differ in no more segments than their sets differ in shingles. Similar sets
+differ in at most d shingles: with d + 1 segments or more one is equal, and
+documents that share a segment are candidates. No link is missed. d grows with
+the size of the sets, so sets are compared in size bands with a segment count
+each. Few segments are shared at all; a Bloom filter keeps the others from being
+shuffled.
 
 Texts that are all copies of one another would make every pair of them a
 candidate. So equal sets are first reduced to one, and the members of a segment
@@ -17,6 +18,7 @@ return a spanning tree of their links and never the pairs.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -26,16 +28,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackport.llm.exact_dedup import mark_repeated
 from trackport.llm.texts import byte_slices, plain
 from trackport.operators.graph import connected_components
+from trackport.operators.joins import broadcast_if_small
 from trackport.session import materialize
 
-RUN_BYTES = 4 << 20
-# A segment without a bit says little. A document that has one is also split in
-# other ways, up to this many; the last way counts empty segments too.
-SPLITS = 4
-# Documents are compared in blocks of about this many shingles, 8 MB.
-BLOCK_SHINGLES = 1 << 20
+RUN_BYTES = 1 << 20
+# Documents are compared in blocks of about this many shingles, 4 MB.
+BLOCK_SHINGLES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,32 +82,40 @@ class SizeBands:
         """The largest symmetric difference of a set of this size and a linked one that is no smaller."""
         return (100 - self.percent) * (size + size * 100 // self.percent) // (100 + self.percent)
 
-    def of(self, size: int) -> list[tuple[int, int]]:
-        """(band, segments) for each band that the smaller set of a linked pair can lie in."""
+    def segments(self, band: int) -> tuple[int, int]:
+        """Segments of a band's sketches, and how many of them are equal at least in linked ones.
+
+        Empty segments are equal by chance, so there are about as many more than
+        needed as a set of the band leaves empty.
+        """
+        needed = self.most_apart(self.starts[band + 1] - 1) + 1
+        empty = needed * math.exp(-self.starts[band] / needed)
+        spare = math.ceil(empty + 2 * math.sqrt(empty))
+        return needed + spare, spare + 1
+
+    def of(self, size: int) -> range:
+        """The bands that the smaller set of a linked pair can lie in."""
         smallest = -(-size * self.percent // 100)
-        bands = range(bisect_right(self.starts, smallest) - 1, bisect_right(self.starts, size))
-        return [(band, self.most_apart(self.starts[band + 1] - 1) + 1) for band in bands]
+        return range(bisect_right(self.starts, smallest) - 1, bisect_right(self.starts, size))
 
 
 def segment_keys(sets: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """Hashes of the sketch segments of one document: two linked documents share at least one."""
-    keys = []
-    for band, segments in bands.of(len(sets)) if len(sets) else []:
-        for split in range(SPLITS):
-            bits = np.sort(_mix(sets ^ np.uint64(split))) if split else sets
-            # Sorted hashes fall into the segments in order.
-            segment = ((bits >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-            starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-            parity = np.zeros(segments, np.uint64)
-            parity[segment[starts].astype(np.int64)] = np.bitwise_xor.reduceat(
-                np.uint64(1) << (bits & np.uint64(63)), starts)
-            named = _mix(parity * _ODD + np.arange(segments, dtype=np.uint64)) + np.uint64(band * SPLITS + split)
-            blank = parity == 0
-            if not blank.any() or split == SPLITS - 1:
-                keys.append(_mix(named))
-                break
-            keys.append(_mix(named[~blank]))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    """Hashes of the sketch segments of one document: two linked documents share at least one.
+
+    Empty segments count only for a document that has so many of them that all
+    equal segments of a linked pair may be empty.
+    """
+    keys = [np.zeros(0, np.uint64)]
+    for band in bands.of(len(sets)) if len(sets) else []:
+        segments, equal = bands.segments(band)
+        # Sorted hashes fall into the segments in order.
+        segment = ((sets >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+        parity = np.zeros(segments, np.uint64)
+        parity[segment[starts].astype(np.int64)] = np.bitwise_xor.reduceat(sets, starts)
+        named = _mix(parity * _ODD + np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
+        keys.append(named if (parity == 0).sum() >= equal else named[parity != 0])
+    return np.concatenate(keys)
 
 
 def _per_text(docs: DataFrame, text: str, doc_id: str, width: int, percent: int, sketch: bool) -> DataFrame:
@@ -117,7 +126,7 @@ def _per_text(docs: DataFrame, text: str, doc_id: str, width: int, percent: int,
             for first, texts in byte_slices(batch.column(1), RUN_BYTES):
                 sets = [shingles(value, width, hashes) for value in texts]
                 keys = [segment_keys(each, bands) for each in sets] if sketch else sets
-                if len(hashes) > 500_000:
+                if len(hashes) > 200_000:
                     hashes = WordHashes()
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -132,8 +141,10 @@ def _per_text(docs: DataFrame, text: str, doc_id: str, width: int, percent: int,
 
 def _hub_pairs(segments: DataFrame) -> DataFrame:
     """(hub, id): the documents that share a segment (id, key), each with the hub of the segment."""
-    shared = segments.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    shared = materialize(segments.join(shared, "key"), "shared")
+    again = mark_repeated(segments.withColumnRenamed("key", "_hash")).where("_again")
+    again = materialize(again.select("id", F.col("_hash").alias("key")), "shared")
+    repeated = again.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    shared = again.join(repeated, "key")
     ranked = shared.join(shared.groupBy("id").agg(F.count(F.lit(1)).alias("score")), "id")
     hubs = ranked.groupBy("key").agg(F.max(F.struct("score", "id"))["id"].alias("hub"))
     return shared.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
@@ -219,7 +230,8 @@ def near_components(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     distinct = known.join(copies, known.id == copies.dst, "left_anti")
     pairs = materialize(_hub_pairs(distinct.select("id", F.explode("keys").alias("key"))), "pairs")
 
-    compared_ids = pairs.select(F.col("id").alias("_id")).union(pairs.select("hub")).distinct()
+    compared_ids = broadcast_if_small(materialize(
+        pairs.select(F.col("id").alias("_id")).union(pairs.select("hub")).distinct(), "ids"))
     sets = materialize(_per_text(docs.join(compared_ids, F.col(doc_id) == F.col("_id"), "left_semi"),
                                  text, doc_id, width, percent, sketch=False), "shingles")
     of_hub = sets.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys"),
