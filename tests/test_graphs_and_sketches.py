@@ -253,5 +253,6 @@ def test_sampled_row_diff_rate_close_to_exact(spark):
         f = changed.get(r["table_name"], 0) / ids[r["table_name"]]
         if f * ids[r["table_name"]] >= 2000:
             assert abs(r["approx_changed_share"] - f) <= 0.2 * f
-        else:
-            assert abs(r["approx_changed_share"] - f) <= 0.02
+        else:  # four standard errors of a sample of this size
+            assert abs(r["approx_changed_share"] - f) <= max(0.02, 4 * (f * (1 - f) / r["sampled_ids"]) ** 0.5)
+        assert abs(r["sampled_ids"] - 0.1 * ids[r["table_name"]]) <= 4 * (0.09 * ids[r["table_name"]]) ** 0.5
