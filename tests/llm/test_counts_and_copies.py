@@ -135,7 +135,7 @@ CLASHING = "n_words kept kept_text score size copies count text_sha256 n_tokens
     scan_licenses, score_quality, drop_poor, mark_copies, drop_copies, drop_shared_lines,
     lambda docs: count_tokens(docs, tokenizer_file("word_bpe_49k.json"))])
 def test_clashing_columns_null_ids_and_empty_tables(spark, operator):
-    docs = table(spark, [*ODD_TEXTS, PROSE], CLASHING)
+    docs = table(spark, [*ODD_TEXTS, *[PROSE] * 10], CLASHING)
     nameless = docs.selectExpr("CAST(NULL AS BIGINT) AS doc_id", *docs.columns[1:])
     assert operator(docs.unionByName(nameless)).count() > 0
     assert operator(docs.where("false")).count() == 0
