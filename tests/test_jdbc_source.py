@@ -1,37 +1,32 @@
-"""JDBC reading helpers: range predicates cover every key once; flags cast to booleans.
+"""JDBC reading helpers: date ranges select every row once; flags cast to booleans.
 
 No database is reachable in the tests, so the reads themselves are not run.
 """
 
 from __future__ import annotations
 
-import re
+from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackport.sources.jdbc import cast_flags, key_range_predicates
-from trackport.sources.tables import USER_SCHEMA
-
-
-def matches(predicate: str, key: int) -> bool:
-    ok = True
-    for op, value in re.findall(r"(>=|<) (\d+)", predicate):
-        ok &= key >= int(value) if op == ">=" else key < int(value)
-    return ok
-
-
-def test_predicates_cover_each_key_once():
-    for lower, upper, parts in [(1, 100, 7), (2147400000, 2147403909, 8), (5, 6, 10), (0, 0, 3)]:
-        preds = key_range_predicates("id", lower, upper, parts)
-        assert len(preds) <= parts
-        for key in list(range(lower - 3, lower + 3)) + list(range(upper - 3, upper + 4)):
-            if len(preds) == 1:
-                continue
-            assert sum(matches(p, key) for p in preds) == 1
-
-
-def test_single_part_reads_everything():
-    assert key_range_predicates("id", 1, 100, 1) == ["id IS NOT NULL"]
+from tests.conftest import data_dir
+from trackport.sources.jdbc import cast_flags, date_range_predicates
+from trackport.sources.tables import USER_SCHEMA, read_table
+
+
+@pytest.mark.parametrize("name, column", [
+    ("article", "date_created"), ("liaison", "date_created"), ("assignmentmgr_assignment", "start_date")])
+def test_predicates_select_each_row_once(spark, name, column):
+    rows = read_table(spark, data_dir("odd"), name)
+    for first, last, parts in [(date(2019, 1, 1), date(2026, 6, 30), 7), (date(2022, 3, 1), date(2022, 3, 4), 9),
+                               (date(2022, 3, 1), date(2022, 3, 1), 4)]:
+        chosen = [F.expr(p) for p in date_range_predicates(column, first, last, parts)]
+        assert len(chosen) <= parts + 1
+        times = sum(F.coalesce(p, F.lit(False)).cast("int") for p in chosen)
+        assert rows.where(times != 1).count() == 0
+    assert rows.count() > 0
 
 
 def test_flags_cast_from_either_dialect(spark):

@@ -1,10 +1,10 @@
 """Reading the tracker's tables straight from its relational database over JDBC.
 
-Large tables are read in parallel, one task per key range: assignment and item
-header ids are a four-character prefix and a number, so ranges of that number
-split them evenly. Each range becomes a ``WHERE`` predicate of Spark's
-partitioned JDBC read; the ranges are contiguous and open at both ends, so
-together they cover every row exactly once. Flags stored as 't'/'f'/'n' or
+Large tables are read in parallel, one task per range of days of a date column:
+ids mix prefixes of several lengths, while dates compare alike in every database.
+Each range becomes a ``WHERE`` predicate of Spark's partitioned JDBC read; the
+ranges are contiguous and open at both ends, and rows without a date have a
+predicate of their own, so together they cover every row exactly once. Flags stored as 't'/'f'/'n' or
 1/0 are cast to booleans on load, so the DataFrames have the declared types
 that the export expects.
 """
@@ -12,6 +12,7 @@ that the export expects.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,29 +25,21 @@ TRUE_FLAGS = ("t", "true", "1", "y")
 FALSE_FLAGS = ("f", "false", "0", "n")
 
 
-def suffix_key(column: str, prefix_length: int = 4) -> str:
-    """SQL text of an id's numeric suffix, evaluated by the database."""
-    return f"CAST(SUBSTR({column}, {prefix_length + 1}) AS BIGINT)"
+def date_range_predicates(column: str, first: date, last: date, parts: int) -> list[str]:
+    """WHERE predicates that split a table into about ``parts`` ranges of days, and rows without a date.
 
-
-def key_range_predicates(column: str, lower: int, upper: int, parts: int,
-                         prefix_length: int = 4) -> list[str]:
-    """``parts`` WHERE predicates splitting ids by numeric suffix; together they cover all keys.
-
-    The first range is open below and the last open above, so keys outside
-    [lower, upper] (rows added after the bounds were read) are still read once.
+    The first range is open below and the last open above, so rows outside
+    [first, last] (added after the bounds were read) are still read once.
     """
     if parts < 1:
         raise ValueError("parts must be at least 1")
-    key = suffix_key(column, prefix_length)
-    if parts == 1 or upper <= lower:
-        return [f"{column} IS NOT NULL"]
-    step = max(1, -(-(upper - lower + 1) // parts))
-    cuts = [lower + i * step for i in range(1, parts) if lower + i * step <= upper]
-    predicates = [f"{key} < {cuts[0]}"] if cuts else []
-    predicates += [f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:])]
-    predicates.append(f"{key} >= {cuts[-1]}" if cuts else f"{column} IS NOT NULL")
-    return predicates
+    days = (last - first).days + 1
+    cuts = sorted({first + timedelta(days * i // parts) for i in range(1, parts)} - {first})
+    if not cuts:
+        return [f"{column} IS NULL", f"{column} IS NOT NULL"]
+    return [f"{column} IS NULL", f"{column} < DATE '{cuts[0]}'",
+            *(f"{column} >= DATE '{a}' AND {column} < DATE '{b}'" for a, b in zip(cuts, cuts[1:])),
+            f"{column} >= DATE '{cuts[-1]}'"]
 
 
 def cast_flags(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -74,39 +67,35 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: Mappi
     return spark.read.jdbc(url, table, properties=dict(properties))
 
 
-def key_bounds(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
-               column: str = "id", prefix_length: int = 4) -> tuple[int | None, int | None]:
-    """Lowest and highest numeric id suffix of ``table``, computed by the database."""
-    key = suffix_key(column, prefix_length)
-    query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
-    row = read_jdbc_table(spark, url, query, properties).first()
-    return (None, None) if row is None else (row[0], row[1])
+def date_bounds(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
+                column: str) -> tuple[date, date] | None:
+    """First and last day in a column of ``table``, computed by the database; None without any."""
+    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    days = read_jdbc_table(spark, url, query, properties).select(
+        F.col("lo").cast("date"), F.col("hi").cast("date")).first()
+    return None if days is None or days[0] is None else (days[0], days[1])
 
 
 def load_tracker_jdbc(spark: SparkSession, url: str, properties: Mapping[str, str],
                       parts: int = 64, prefix: str = "") -> Tracker:
-    """The export's five tables read from the database, assignments and headers split by key range.
+    """The export's five tables read from the database, the large ones split by date.
 
-    The link table, the largest, is split by the numeric suffix of its target
-    id; folders and users are read by one task each (folders are few next to
+    Folders and users are read by one task each (folders are few next to
     assignments, users do not grow with the data).
     """
-    def read(name: str, key: str | None) -> DataFrame:
+    def read(name: str, split_by: str | None = None) -> DataFrame:
         table = prefix + name
-        predicates = None
-        if key and parts > 1:
-            lo, hi = key_bounds(spark, url, table, properties, key)
-            if lo is not None:
-                predicates = key_range_predicates(key, lo, hi, parts)
+        bounds = date_bounds(spark, url, table, properties, split_by) if split_by and parts > 1 else None
+        predicates = date_range_predicates(split_by, *bounds, parts) if bounds else None
         return cast_flags(read_jdbc_table(spark, url, table, properties, predicates),
                           DECLARED_SCHEMAS[name])
 
     return Tracker(
-        assignment=read("assignmentmgr_assignment", "id"),
-        article=read("article", "id"),
-        folder=read("folder", None),
-        user_info=read("user_info", None),
-        liaison=read("liaison", "target_id"),
+        assignment=read("assignmentmgr_assignment", "start_date"),
+        article=read("article", "date_created"),
+        folder=read("folder"),
+        user_info=read("user_info"),
+        liaison=read("liaison", "date_created"),
     )
 
 
