@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackport.operators import chunking, graph, hierarchy, profiling
-from trackport.plans import export, files, fingerprint, reconcile
+from trackport.plans import export, files, fingerprint, range_digests, reconcile
 from trackport.session import scratch_path
 from trackport.streaming import incremental
 from trackport.sources.catalog import keyed, post_schema, pre_schema
@@ -332,6 +332,10 @@ def ordered_table_md5(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)))
 
 
+def ordered_range_md5(spark: SparkSession, root: str) -> DataFrame:
+    return range_digests.ordered_range_md5(keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)))
+
+
 # ------------------------------------------------------------------ streams
 
 
