@@ -14,6 +14,7 @@ ODD_TEXTS = [
     "a b c a b c a b c", "x\x0by\x0cz\r\nend", "ÄÖÜ äöü ÀÉ naïve café", "日本語 テキスト　全角", "no break",
     "GNU General Public License, version 3. MIT-License; cc-by 4.0", "mit license mit license apache license",
     "limit license smit licenses", "<|endoftext|> inside <|startoftext|>", "# * $ % & | < > ###", "é \U0001F600 end",
+    "  two  spaces\n\n line\t tab \xa0 wide\x1c  É \u0301x ½ cup don't 's  ",
 ]
 
 
