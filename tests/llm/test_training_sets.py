@@ -15,6 +15,7 @@ from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, sentences, table
 from trackport.llm.html_text import extract_text, repeated_runs
 from trackport.llm.packing import binary_pieces, pack_documents
+from trackport.llm.quality_rules import score_quality
 from trackport.llm.source_mix import mix_sources, take_mix
 from trackport.llm.texts import documents
 from trackport.llm.toxicity import fit_classifier, score_toxicity
@@ -87,6 +88,16 @@ def test_toxicity_of_documents_never_trained_on(spark):
     assert score_toxicity(table(spark, ODD_TEXTS), untrained).where("predicted = 1").count() == 0
 
 
+def test_quality_rules_part_good_from_poor_documents(spark):
+    docs, labels = documents(spark, data_dir("sf0.1")), read_table(spark, data_dir("sf0.1"), "labels")
+    # The default limits also follow from the other four fifths of the ids alone.
+    held_out = labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 == 0).where("quality IS NOT NULL")
+    rows = score_quality(docs).where("NOT base_failed").join(held_out, "doc_id").select("quality", "kept").collect()
+    good, poor = ([row.kept for row in rows if row.quality == kind] for kind in (1, 0))
+    assert np.mean(good) >= 0.99
+    assert np.mean(poor) <= 0.1
+
+
 def test_repeated_runs_match_a_search_of_all_runs():
     draw = np.random.default_rng(5)
     for run in (1, 2, 3, 5):

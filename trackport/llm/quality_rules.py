@@ -112,7 +112,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
             "class_distance", "word_distance")
 
 
-def score_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.37,
+def score_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.22,
                   min_words: int = 50, text: str = "text", lang: str = "lang") -> DataFrame:
     """Add the measures, base_failed and kept to every row of ``docs``.
 
@@ -122,8 +122,10 @@ def score_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_di
       document's language, or to the nearest one if its language has none;
       there word_distance is null, as no word list fits;
     * base_failed: fewer than ``min_words`` words, or more than half of them repeated;
-    * kept: not base_failed and neither distance above its limit. A histogram
-      of few words says little, so distances count from ``min_words`` words on.
+    * kept: not base_failed and neither distance above its limit. The word counts
+      of a short text stray further from its language by chance, so the limit of
+      word_distance is ``max_word_distance`` plus 1 / sqrt(n_words): 0.36 at 50
+      words, 0.25 at 1,000. Distances count from ``min_words`` words on.
 
     A null text counts as empty and is not kept. Repeated rows are judged alike.
     """
@@ -158,7 +160,7 @@ def score_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_di
                        "_measures.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     odd = (F.col("class_distance") > max_class_distance) | (
-        F.coalesce(F.col("word_distance"), F.lit(0.0)) > max_word_distance)
+        F.coalesce(F.col("word_distance"), F.lit(0.0)) > max_word_distance + 1 / F.sqrt(F.greatest("n_words", F.lit(1))))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~(failed | odd))
 
 
