@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, sentences, table
-from trackport.llm.html_text import extract_text, repeated_runs
+from trackport.llm.html_text import covered, extract_text, run_pages
 from trackport.llm.packing import binary_pieces, pack_documents
 from trackport.llm.quality_rules import score_quality
 from trackport.llm.source_mix import mix_sources, take_mix
@@ -110,7 +110,11 @@ def test_repeated_runs_match_a_search_of_all_runs():
         for i in starts:
             if len(where[tuple(tokens[i:i + run])]) > 1:
                 expected[i:i + run] = True
-        assert (repeated_runs(tokens, page, run) == expected).all()
+        first, pages = run_pages(tokens, page, run)
+        assert {tuple(tokens[i:i + run]): n for i, n in zip(first, pages)} == {key: len(on) for key, on in where.items()}
+        repeated = {tuple(tokens[i:i + run]) for i in first[pages > 1]}
+        found = np.array([i for i in starts if tuple(tokens[i:i + run]) in repeated], int)
+        assert (covered(found, run, len(tokens)) == expected).all()
 
 
 def test_page_text_keeps_the_article_alone(spark):
@@ -130,6 +134,22 @@ def test_page_text_keeps_the_article_alone(spark):
     assert extract_text(table_.where("false")).count() == 0
 
 
+def page_texts(spark, pages: list[tuple[str, str]]) -> list[str]:
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [row.text for row in sorted(found, key=lambda row: row.page_id)]
+
+
+def test_copied_pages_and_quotes_keep_their_text(spark):
+    # Made-up pages: each once more under another url, and a passage that two of them share.
+    quote = "this passage of ten words stands on two pages only"
+    own = [f"{sentences(i, 30)} {quote}" if i < 2 else sentences(i, 30) for i in range(5)]
+    pages = [(f"http://a.example/{i}{end}", f"<p>{text}</p>") for end in ("", "?utm_source=feed")
+             for i, text in enumerate(own)]
+    assert page_texts(spark, pages) == own * 2
+    assert page_texts(spark, [pages[0], pages[5]]) == [own[0]] * 2
+
+
 def test_every_stage_of_the_pipeline(spark):
     docs = documents(spark, data_dir("sf0.001"))
     columns = docs.columns

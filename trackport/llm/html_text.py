@@ -1,16 +1,17 @@
-"""Main text of web pages: the marked-up article, else what a suffix array over the host leaves.
+"""Main text of web pages: what markup leaves, without the passages that a host repeats.
 
 Markup says plainly what menus, adverts or scripts are, and an ``article`` or
-``main`` element says what the page is about: a passage inside it stays even
-if other pages carry it too. Pages without such an element keep all text that is
-not plainly something else, and with it unmarked boilerplate. Their token
-streams are joined host by host; a suffix array finds the long runs that occur
-on several pages, and only the text outside these runs is kept.
+``main`` element says what the page is about. Boilerplate that no markup names
+shows by repeating: a suffix array over the token streams of a host's pages
+finds the runs that stand on a good share of them. Marked articles stay whole. A copied
+page counts once, and what a few pages quote from each other stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackport.llm.texts import byte_slices, plain
+from trackport.operators.joins import broadcast_if_small
 from trackport.session import materialize
 
 RUN_BYTES = 4 << 20
-# Pages of one host are searched together up to this many tokens.
-STREAM_TOKENS = 1 << 21
+# A host is searched in streams of about this much html, but of no fewer pages than this on average.
+STREAM_BYTES = 1 << 20
+STREAM_PAGES = 16
 
 # Elements that never hold main text, and those that end a block of text.
 OTHER_ELEMENTS = frozenset(
@@ -105,11 +108,31 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     return marked or page.blocks[""], bool(marked)
 
 
-def repeated_runs(tokens: np.ndarray, page: np.ndarray, run: int) -> np.ndarray:
-    """Which tokens of joined page streams lie in a run of ``run`` or more found on several pages.
+@lru_cache(1 << 17)
+def word_hash(word: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+
+
+def token_stream(text: str) -> np.ndarray:
+    """The hashes of a text's words."""
+    words = text.split()
+    return np.fromiter(map(word_hash, words), np.uint64, len(words))
+
+
+def run_hashes(tokens: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the ``run`` tokens that begin at each place, as far as there are so many."""
+    hashes = np.zeros(max(0, len(tokens) - run + 1), np.uint64)
+    for i in range(run):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + tokens[i:i + len(hashes)]
+    return hashes.view(np.int64)
+
+
+def run_pages(tokens: np.ndarray, page: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different run of ``run`` tokens first starts in joined page streams, and on how many pages it stands.
 
     Suffixes are sorted by prefix doubling, as far as ``run`` tokens: suffixes of
-    one rank then begin with the same run.
+    one rank then begin with the same run. Runs do not cross pages.
     """
     _, rank = np.unique(tokens, return_inverse=True)
     rank, length, n = rank.astype(np.int64) + 1, 1, len(tokens)
@@ -120,71 +143,94 @@ def repeated_runs(tokens: np.ndarray, page: np.ndarray, run: int) -> np.ndarray:
         rank, length = rank.astype(np.int64) + 1, length + step
     within = np.r_[page[run - 1:], np.full(min(run - 1, n), -1)][:n] == page
     order = np.flatnonzero(within)[np.lexsort((page[within], rank[within]))]
-    first = np.r_[True, rank[order][1:] != rank[order][:-1]][:len(order)]
-    group = np.cumsum(first) - 1
-    pages = np.bincount(group, np.r_[True, (page[order][1:] != page[order][:-1])][:len(order)] | first)
-    starts = order[pages[group] > 1] if len(order) else order
-    covered = np.zeros(n + 1, np.int64)
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, np.minimum(starts + run, n), -1)
-    return np.cumsum(covered)[:n] > 0
-
-
-def unique_text(pages: list[list[str]], run: int) -> list[str]:
-    """The text of each page of one host without the runs that it shares with others."""
-    words = [[block.split(" ") for block in blocks] for blocks in pages]
-    flat = [(word, i) for i, blocks in enumerate(words) for block in blocks for word in block]
-    if not flat:
-        return ["" for _ in pages]
-    shared = iter(repeated_runs(np.array([hash(word) for word, _ in flat]), np.array([i for _, i in flat]), run))
-    kept = [[" ".join(word for word in block if not next(shared)) for block in blocks] for blocks in words]
-    return ["\n".join(block for block in blocks if block) for blocks in kept]
-
-
-def extract_text(pages: DataFrame, run: int = 8, html: str = "html", url: str = "url") -> DataFrame:
-    """Add ``text`` to every row of ``pages``; other columns stay.
+    if not len(order):
+        return order, order
+    first = np.r_[True, rank[order][1:] != rank[order][:-1]]
+    new_page = first | np.r_[True, page[order][1:] != page[order][:-1]]
+    return order[first], np.add.reduceat(new_page.astype(np.int64), np.flatnonzero(first))
 
-    White space within a block becomes one space and blocks are joined by line
-    feeds in page order. Null or empty html gives an empty text. A run is shared
-    when ``run`` tokens or more occur on two pages of a host, among its pages
-    that are searched together; pages whose url names no host share nothing.
+
+def covered(starts: np.ndarray, run: int, n: int) -> np.ndarray:
+    """Which of ``n`` tokens lie in a run that begins at one of ``starts``."""
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, np.minimum(starts + run, n), -1)
+    return np.cumsum(change)[:n] > 0
+
+
+def without_runs(blocks: list[str], runs: np.ndarray, run: int) -> list[str]:
+    """The blocks of a page without the tokens of the given runs."""
+    tokens = token_stream("\n".join(blocks))
+    drop = iter(covered(np.flatnonzero(np.isin(run_hashes(tokens, run), runs)), run, len(tokens)))
+    kept = [" ".join(word for word in block.split() if not next(drop)) for block in blocks]
+    return [block for block in kept if block]
+
+
+def host_boilerplate(pages: DataFrame, run: int, percent: int) -> DataFrame:
+    """The runs that each host repeats: _host, _pages (its different pages) and _runs (hashes).
+
+    ``pages`` has _host and _html. A run counts if it stands on ``percent`` of the
+    host's different pages and on three at least, or on both of two.
     """
-    @F.arrow_udf("blocks array<string>, marked boolean")
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("string")
+    def page_string(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = [page_blocks(value) for _, texts in byte_slices(batch, RUN_BYTES) for value in texts]
-            yield pa.StructArray.from_arrays(
-                [pa.array([blocks for blocks, _ in found], pa.list_(pa.string())),
-                 pa.array([marked or not blocks for blocks, marked in found], pa.bool_())], ["blocks", "marked"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by host; one host's pages are held until they end or fill a stream."""
-        def flush() -> pa.RecordBatch:
-            texts = (unique_text(held, run) if host else ["\n".join(blocks) for blocks in held])
-            table = pa.Table.from_batches(rows).drop_columns(["_blocks", "_host"])
-            return table.append_column("text", pa.array(texts, pa.string())).combine_chunks().to_batches()[0]
-
-        rows, held, size, host = [], [], 0, None
+            yield pa.array(["" if marked else "\n".join(blocks) for blocks, marked in found], pa.string())
+
+    @F.arrow_udf("array<struct<run bigint, n bigint>>")
+    def frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            hosts, blocks = batch.column("_host").to_pylist(), batch.column("_blocks")
-            for i, name in enumerate(hosts):
-                if held and (name != host or size > STREAM_TOKENS):
-                    yield flush()
-                    rows, held, size = [], [], 0
-                host = name
-                rows.append(batch.slice(i, 1))
-                held.append(blocks[i].as_py())
-                size += sum(block.count(" ") + 1 for block in held[-1])
-        if held:
-            yield flush()
-
-    rows = pages.drop("text")
-    parsed = rows.withColumn("_page", parse(plain(html)))
-    marked = parsed.where("_page.marked").withColumn("text", F.array_join("_page.blocks", "\n")).drop("_page")
+            found = []
+            for texts in batch:
+                streams = [token_stream(text.as_py()) for text in texts.values]
+                tokens = np.concatenate(streams)
+                starts, n = run_pages(tokens, np.repeat(np.arange(len(streams)), [len(x) for x in streams]), run)
+                often = 100 * n >= percent * len(streams)
+                hashes = run_hashes(tokens, run)[starts[often]] if len(starts) else starts
+                found.append([{"run": r, "n": k} for r, k in zip(hashes.tolist(), n[often].tolist())])
+            yield pa.array(found, pa.list_(pa.struct([("run", pa.int64()), ("n", pa.int64())])))
+
+    # A host with one page repeats nothing.
+    sizes = materialize(pages.where("_host != ''").groupBy("_host").agg(
+        F.count("*").alias("_n"), F.sum(F.octet_length("_html")).alias("_bytes")).where("_n > 1").select(
+        "_host", F.greatest(F.lit(1), F.least(F.ceil(F.col("_bytes") / STREAM_BYTES),
+                                              F.ceil(F.col("_n") / STREAM_PAGES))).alias("_streams")), "hosts")
+    texts = pages.join(broadcast_if_small(sizes), "_host").select("_host", "_streams", page_string("_html").alias("_text"))
+    # Equal pages meet in one stream, where the set keeps one of them.
+    streams = (texts.where("_text != ''")
+               .groupBy("_host", "_streams", F.pmod(F.xxhash64("_text"), "_streams").alias("_stream"))
+               .agg(F.collect_set("_text").alias("_texts")))
+    found = materialize(streams.select("_host", "_streams", F.size("_texts").alias("_pages"),
+                                       frequent("_texts").alias("_found")), "runs")
+    return (found.select("_host", "_pages", F.inline("_found"))
+            .where((F.col("n") >= F.least("_pages", F.lit(3))) & (F.col("n") > 1))
+            .groupBy("_host").agg(F.max("_pages").alias("_pages"), F.collect_set("run").alias("_runs")))
+
+
+def extract_text(pages: DataFrame, run: int = 8, percent: int = 50, html: str = "html", url: str = "url") -> DataFrame:
+    """Add ``text`` to every row of ``pages``; other columns stay.
+
+    White space within a block becomes one space and blocks are joined by line
+    feeds in page order. Null or empty html gives an empty text. Passages of
+    ``run`` tokens or more that stand on ``percent`` of a host's different pages
+    are left out; what a page marks as its article stays whole. Pages whose url names no host share nothing.
+    """
+    @F.arrow_udf("string")
+    def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for values, runs in batches:
+            texts = []
+            for first, part in byte_slices(values, RUN_BYTES):
+                for i, value in enumerate(part, first):
+                    blocks, marked = page_blocks(value)
+                    if runs[i].is_valid and not marked:
+                        blocks = without_runs(blocks, runs[i].values.to_numpy(), run)
+                    texts.append("\n".join(blocks))
+            yield pa.array(texts, pa.string())
+
     host = F.lower(F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit("")))
-    unmarked = materialize(parsed.where("NOT _page.marked").withColumns(
-        {"_blocks": F.col("_page.blocks"), "_host": host}).drop("_page"), "pages")
-    # Ranges split a host with very many pages over several tasks.
-    by_host = unmarked.repartitionByRange("_host", F.xxhash64(url, html)).sortWithinPartitions("_host")
-    kept = by_host.mapInArrow(search, marked.schema)
-    return marked.unionByName(kept)
+    rows = pages.drop("text").withColumn("_host", host)
+    repeated = materialize(host_boilerplate(rows.select("_host", plain(html).alias("_html")), run, percent), "runs")
+    return (rows.join(broadcast_if_small(repeated), "_host", "left")
+            .withColumn("text", main_text(plain(html), F.col("_runs")))
+            .drop("_host", "_runs", "_pages"))
