@@ -140,6 +140,14 @@ def page_texts(spark, pages: list[tuple[str, str]]) -> list[str]:
     return [row.text for row in sorted(found, key=lambda row: row.page_id)]
 
 
+def test_repeated_passages_leave_articles_too(spark):
+    # Made-up pages.
+    notice = "read more of our invented stories in the app today"
+    own = [sentences(i, 30) for i in range(5)]
+    pages = [(f"http://a.example/{i}", f"<article><p>{text}</p><p>{notice}</p></article>") for i, text in enumerate(own)]
+    assert page_texts(spark, pages) == own
+
+
 def test_copied_pages_and_quotes_keep_their_text(spark):
     # Made-up pages: each once more under another url, and a passage that two of them share.
     quote = "this passage of ten words stands on two pages only"

@@ -3,7 +3,7 @@
 Markup says plainly what menus, adverts or scripts are, and an ``article`` or
 ``main`` element says what the page is about. Boilerplate that no markup names
 shows by repeating: a suffix array over the token streams of a host's pages
-finds the runs that stand on a good share of them. Marked articles stay whole. A copied
+finds the runs that stand on a good share of them, inside articles too. A copied
 page counts once, and what a few pages quote from each other stays.
 """
 
@@ -175,8 +175,8 @@ def host_boilerplate(pages: DataFrame, run: int, percent: int) -> DataFrame:
     @F.arrow_udf("string")
     def page_string(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [page_blocks(value) for _, texts in byte_slices(batch, RUN_BYTES) for value in texts]
-            yield pa.array(["" if marked else "\n".join(blocks) for blocks, marked in found], pa.string())
+            yield pa.array(["\n".join(page_blocks(value)[0]) for _, texts in byte_slices(batch, RUN_BYTES)
+                            for value in texts], pa.string())
 
     @F.arrow_udf("array<struct<run bigint, n bigint>>")
     def frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -214,16 +214,17 @@ def extract_text(pages: DataFrame, run: int = 8, percent: int = 50, html: str =
     White space within a block becomes one space and blocks are joined by line
     feeds in page order. Null or empty html gives an empty text. Passages of
     ``run`` tokens or more that stand on ``percent`` of a host's different pages
-    are left out; what a page marks as its article stays whole. Pages whose url names no host share nothing.
+    are left out; where a host has only two, what a page marks as its article
+    stays whole. Pages whose url names no host share nothing.
     """
     @F.arrow_udf("string")
-    def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for values, runs in batches:
+    def main_text(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for values, runs, n_pages in batches:
             texts = []
             for first, part in byte_slices(values, RUN_BYTES):
                 for i, value in enumerate(part, first):
                     blocks, marked = page_blocks(value)
-                    if runs[i].is_valid and not marked:
+                    if runs[i].is_valid and not (marked and n_pages[i].as_py() < 3):
                         blocks = without_runs(blocks, runs[i].values.to_numpy(), run)
                     texts.append("\n".join(blocks))
             yield pa.array(texts, pa.string())
@@ -232,5 +233,5 @@ def extract_text(pages: DataFrame, run: int = 8, percent: int = 50, html: str =
     rows = pages.drop("text").withColumn("_host", host)
     repeated = materialize(host_boilerplate(rows.select("_host", plain(html).alias("_html")), run, percent), "runs")
     return (rows.join(broadcast_if_small(repeated), "_host", "left")
-            .withColumn("text", main_text(plain(html), F.col("_runs")))
+            .withColumn("text", main_text(plain(html), F.col("_runs"), F.col("_pages")))
             .drop("_host", "_runs", "_pages"))
