@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, sentences, table
+from trackport.llm import html_text
 from trackport.llm.html_text import covered, extract_text, run_pages
 from trackport.llm.packing import binary_pieces, pack_documents
 from trackport.llm.quality_rules import score_quality
@@ -158,6 +159,16 @@ def test_copied_pages_and_quotes_keep_their_text(spark):
     assert page_texts(spark, [pages[0], pages[5]]) == [own[0]] * 2
 
 
+def test_large_hosts_are_searched_as_a_whole(spark, monkeypatch):
+    # Made-up pages: one passage on 60 % of them, one on 40 %, which some streams hold more often.
+    monkeypatch.setattr(html_text, "STREAM_BYTES", 1000)
+    monkeypatch.setattr(html_text, "STREAM_PAGES", 4)
+    often, seldom = "six of ten pages carry this line of invented text", "four of ten pages carry that line of invented words"
+    own = [sentences(i, 30) for i in range(100)]
+    pages = [(f"http://a.example/{i}", f"<p>{text}</p><p>{often if i % 10 < 6 else seldom}</p>") for i, text in enumerate(own)]
+    assert page_texts(spark, pages) == [text if i % 10 < 6 else f"{text}\n{seldom}" for i, text in enumerate(own)]
+
+
 def test_every_stage_of_the_pipeline(spark):
     docs = documents(spark, data_dir("sf0.001"))
     columns = docs.columns

@@ -5,6 +5,10 @@ Markup says plainly what menus, adverts or scripts are, and an ``article`` or
 shows by repeating: a suffix array over the token streams of a host's pages
 finds the runs that stand on a good share of them, inside articles too. A copied
 page counts once, and what a few pages quote from each other stays.
+
+Large hosts are searched in several streams. A run on a given share of all pages
+has that share in at least one stream, so the streams name the candidates, and
+one count of these over all pages of the host decides.
 """
 
 from __future__ import annotations
@@ -191,6 +195,12 @@ def host_boilerplate(pages: DataFrame, run: int, percent: int) -> DataFrame:
                 found.append([{"run": r, "n": k} for r, k in zip(hashes.tolist(), n[often].tolist())])
             yield pa.array(found, pa.list_(pa.struct([("run", pa.int64()), ("n", pa.int64())])))
 
+    @F.arrow_udf("array<bigint>")
+    def present(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, runs in batches:
+            yield pa.array([np.intersect1d(run_hashes(token_stream(text.as_py()), run), wanted.values.to_numpy())
+                            for text, wanted in zip(texts, runs)], pa.list_(pa.int64()))
+
     # A host with one page repeats nothing.
     sizes = materialize(pages.where("_host != ''").groupBy("_host").agg(
         F.count("*").alias("_n"), F.sum(F.octet_length("_html")).alias("_bytes")).where("_n > 1").select(
@@ -203,9 +213,18 @@ def host_boilerplate(pages: DataFrame, run: int, percent: int) -> DataFrame:
                .agg(F.collect_set("_text").alias("_texts")))
     found = materialize(streams.select("_host", "_streams", F.size("_texts").alias("_pages"),
                                        frequent("_texts").alias("_found")), "runs")
-    return (found.select("_host", "_pages", F.inline("_found"))
-            .where((F.col("n") >= F.least("_pages", F.lit(3))) & (F.col("n") > 1))
-            .groupBy("_host").agg(F.max("_pages").alias("_pages"), F.collect_set("run").alias("_runs")))
+    totals = found.groupBy("_host").agg(F.sum("_pages").alias("_pages"))
+    whole = found.where("_streams = 1").select("_host", F.inline("_found"))
+    wanted = materialize(found.where("_streams > 1").select("_host", F.explode("_found.run").alias("_run"))
+                         .groupBy("_host").agg(F.collect_set("_run").alias("_wanted")), "runs")
+    split = (pages.join(broadcast_if_small(wanted), "_host")
+             .select("_host", "_wanted", page_string("_html").alias("_text"))
+             .select("_host", F.xxhash64("_text").alias("_page"), F.explode(present("_text", "_wanted")).alias("run"))
+             .groupBy("_host", "run").agg(F.count_distinct("_page").alias("n")))
+    return (whole.unionByName(split).join(totals, "_host")
+            .where((100 * F.col("n") >= percent * F.col("_pages")) & (F.col("n") >= F.least("_pages", F.lit(3)))
+                   & (F.col("n") > 1))
+            .groupBy("_host", "_pages").agg(F.collect_set("run").alias("_runs")))
 
 
 def extract_text(pages: DataFrame, run: int = 8, percent: int = 50, html: str = "html", url: str = "url") -> DataFrame:
