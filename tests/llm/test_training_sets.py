@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, sentences, table
 from trackport.llm import html_text
 from trackport.llm.html_text import covered, extract_text, run_pages
-from trackport.llm.packing import binary_pieces, pack_documents
+from trackport.llm.packing import binary_pieces, pack_documents, write_buckets
 from trackport.llm.quality_rules import score_quality
 from trackport.llm.source_mix import mix_sources, take_mix
 from trackport.llm.texts import documents
@@ -40,6 +40,18 @@ def test_pieces_join_to_the_tokens_of_each_document(spark):
     assert pieces == {i: [*model.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
 
 
+def test_buckets_hold_every_sequence_under_its_length(spark, scratch):
+    sequences = pack_documents(table(spark, [*ODD_TEXTS, sentences(3, 3000)]), byte_tokenizer(), end_id=1)
+    path = os.path.join(scratch, "buckets")
+    write_buckets(sequences, path)
+    found = []
+    for folder in (name for name in os.listdir(path) if name.startswith("length=")):
+        rows = spark.read.parquet(os.path.join(path, folder)).collect()
+        assert {len(row.ids) // 4 for row in rows} == {int(folder.removeprefix("length="))}
+        found += [(row.doc_id, row.start, bytes(row.ids)) for row in rows]
+    assert sorted(found) == sorted((row.doc_id, row.start, bytes(row.ids)) for row in sequences.collect())
+
+
 def test_binary_pieces():
     assert binary_pieces(4096 + 11, 2048) == [2048, 2048, 8, 2, 1]
     assert binary_pieces(1, 2048) == [1]

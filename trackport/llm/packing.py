@@ -67,5 +67,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write sequences to one folder per length, from which a trainer draws equal batches."""
+    """The bucketing step: write sequences to one folder per length, from which a trainer draws equal batches."""
     sequences.write.partitionBy("length").parquet(path)
