@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.rows import ODD_TEXTS, sentences, table
 from trackport.llm.encoders import ByteLevelEncoder
 from trackport.llm.periodic_runs import find_runs, periodic_runs, summarise_runs
-from trackport.llm.personal_data import KINDS, find_personal_data, fit_field, pattern_spans
+from trackport.llm.personal_data import KINDS, find_personal_data, fit_field, pattern_spans, summarise_spans
 from trackport.llm.token_alignment import PieceEncoder, align_documents, score_alignment
 
 
@@ -157,13 +157,20 @@ def test_field_finds_what_patterns_lose(spark):
     harmless = "Order 4465758382889438 of 2021-01-02, 12345678 pieces at 3.50 each, call 112"
     texts = [*numbered_texts(200), neighbours, harmless, *ODD_TEXTS]
     docs = table(spark, texts, "all_spans")
-    rows = {r.doc_id: r for r in find_personal_data(docs, fit_field(docs)).collect()}
+    spans = find_personal_data(docs, fit_field(docs))
+    rows = {r.doc_id: r for r in spans.collect()}
     assert len(rows) == len(texts)
     found = rows[200]
     assert kinds(found.pattern_spans, neighbours) == [("ip", "227.5.221.1")]
     assert kinds(found.all_spans, neighbours) == [
         ("ip", "227.5.221.1"), ("card", CARD), ("card", OTHER_CARD), ("phone", "+1 (743) 555-3824")]
     assert rows[201].all_spans == []
+    summary = {r.doc_id: r for r in summarise_spans(spans).collect()}
+    start = neighbours.index("227")
+    assert tuple(summary[200])[1:5] == (0, 1, 0, 0)
+    assert summary[200].base_sha256 == hashlib.sha256(f"ip:{start}:{start + 11}".encode()).hexdigest()
+    assert summary[200].spans.startswith(f"ip:{start}:{start + 11},card:4:20,card:21:37,phone:")
+    assert tuple(summary[201])[1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
     assert all(rows[i].pattern_spans and rows[i].all_spans == rows[i].pattern_spans for i in range(200))
 
 

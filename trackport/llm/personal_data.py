@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackport.llm.texts import byte_slices, plain
@@ -313,6 +313,23 @@ def find_personal_data(docs: DataFrame, field: SpanField, text: str = "text") ->
             .drop("_spans"))
 
 
+def summarise_spans(found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """Counts and places of the spans that ``find_personal_data`` has added.
+
+    Returns doc_id, the number of the patterns' spans of each kind (n_email, n_ip,
+    n_card, n_phone), base_sha256 of their list and spans, the list of all spans,
+    each ``kind:start:end``.
+    """
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(F.col(doc_id).alias("doc_id"), *map(count, KINDS),
+                        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
+
+
 def _added(text: str, found: list[Span], field: SpanField) -> Iterator[Span]:
     """The random field's spans that overlap none of ``found``."""
     taken = sorted((start, end) for _, start, end in found)

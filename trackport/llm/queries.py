@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackport.llm.exact_dedup import mark_copies
@@ -18,7 +18,7 @@ from trackport.llm.html_text import extract_text
 from trackport.llm.license_scan import scan_licenses
 from trackport.llm.ngram_join import near_components
 from trackport.llm.packing import pack_documents
-from trackport.llm.personal_data import KINDS, find_personal_data, fit_field
+from trackport.llm.personal_data import find_personal_data, fit_field, summarise_spans
 from trackport.llm.quality_rules import MEASURES, score_quality
 from trackport.llm.source_mix import mix_sources
 from trackport.llm.texts import documents
@@ -99,12 +99,4 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in each document: counts, and where all of them stand."""
     docs = documents(spark, root)
-    found = find_personal_data(docs, fit_field(docs))
-
-    def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-              for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
-                        listed("all_spans").alias("spans"))
+    return summarise_spans(find_personal_data(docs, fit_field(docs)))
