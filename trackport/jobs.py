@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackport.operators import chunking, graph, hierarchy, profiling
-from trackport.plans import export, files, fingerprint, range_digests, reconcile
+from trackport.plans import explain, export, files, fingerprint, range_digests, reconcile, references, restore
 from trackport.session import scratch_path
 from trackport.streaming import incremental
 from trackport.sources.catalog import keyed, post_schema, pre_schema
+from trackport.sources.read_plan import SPLIT_COLUMNS, read_plan
 from trackport.sources.tables import load_tracker, read_table
 
+TRACKER_TABLES = {"assignmentmgr_assignment", "article", "folder", "user_info", "liaison"}
+
 # ------------------------------------------------------------------ export
 
 
@@ -323,6 +326,27 @@ def sampled_row_diff_rate(spark: SparkSession, root: str, rate: float = 0.1) ->
                                            keyed(post_schema(spark, root)), rate)
 
 
+def repair_migrated_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write corrected copies of the migrated tables: lost rows put back, rows loaded twice kept once."""
+    pre, post = pre_schema(spark, root), post_schema(spark, root)
+    names = TRACKER_TABLES & set(pre) & set(post)
+    return restore.repair_tables({n: pre[n] for n in names}, {n: post[n] for n in names},
+                                 out_dir or scratch_path(spark, "repaired"))
+
+
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    return references.broken_references(pre_schema(spark, root), post_schema(spark, root))
+
+
+def explain_changes(spark: SparkSession, root: str) -> DataFrame:
+    return explain.explain_changes(keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)))
+
+
+def database_read_plan(spark: SparkSession, root: str, parts: int = 8) -> DataFrame:
+    """Conditions for reading the export's tables from a database in ``parts`` ranges each."""
+    return read_plan({name: read_table(spark, root, name) for name in SPLIT_COLUMNS}, parts)
+
+
 def migration_marker_state(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.migration_marker_state(read_table(spark, root, "migration_log"))
 
@@ -332,8 +356,8 @@ def ordered_table_md5(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)))
 
 
-def ordered_range_md5(spark: SparkSession, root: str) -> DataFrame:
-    return range_digests.ordered_range_md5(keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)))
+def ordered_range_md5(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return range_digests.ordered_range_md5(keyed(pre_schema(spark, root)), keyed(post_schema(spark, root)), k)
 
 
 # ------------------------------------------------------------------ streams
@@ -379,7 +403,7 @@ def fingerprint_stream(spark: SparkSession, root: str, state_dir: str | None = N
     tables = {name: incremental.stream_table(spark, root, name, max_files_per_trigger=max_files_per_trigger)
               for name in ("liaison", "mig_liaison")}
     incremental.run_to_store(incremental.running_fingerprints(tables), store, ckpt)
-    return incremental.fingerprint_result(spark, store)
+    return incremental.fingerprint_result(spark, store, list(tables))
 
 
 # ------------------------------------------------------------------ migration, as users see it

@@ -39,12 +39,23 @@ def mission_stats(t: Tracker) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("key").alias("min_key"), F.max("key").alias("max_key"))
 
 
+def file_stem(mission: Column) -> Column:
+    """The mission id as the start of a file name that stays in its folder and that readers don't skip.
+
+    Slashes and colons, and a dot or underscore in front, are written as ``%`` and
+    their code; a ``%`` is itself written so where it would read as one of these.
+    """
+    name = F.regexp_replace(mission, "%(?=2F|3A|2E|5F|25)", "%25")
+    name = F.replace(F.replace(name, F.lit("/"), F.lit("%2F")), F.lit(":"), F.lit("%3A"))
+    return F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
+
+
 def single_file_name(mission: Column) -> Column:
-    return F.concat(mission, F.lit("_assignmentExport.csv"))
+    return F.concat(file_stem(mission), F.lit("_assignmentExport.csv"))
 
 
 def part_file_name(mission: Column, key_lo: Column) -> Column:
-    return F.concat(mission, F.lit("_assignmentExportPart"), key_lo.cast("string"), F.lit(".csv"))
+    return F.concat(file_stem(mission), F.lit("_assignmentExportPart"), key_lo.cast("string"), F.lit(".csv"))
 
 
 def file_plan(stats: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

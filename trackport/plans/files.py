@@ -27,10 +27,12 @@ from trackport.operators.chunking import (
     export_manifest,
     file_plan,
     mission_stats,
+    part_file_name,
 )
 from trackport.operators.joins import broadcast_if_small
 from trackport.plans.export import EXPORT_COLUMNS, EXPORT_LABELS, OUTPUT_COLUMNS, export_rows, label_column
 from trackport.session import materialize
+from trackport.sources.export_files import literal_path, read_file_name
 from trackport.sinks.csv_files import csv_line, header_line, write_named_files
 from trackport.sources.tables import Tracker
 
@@ -50,8 +52,9 @@ def file_order() -> list:
             F.asc_nulls_last("assigned_to")]
 
 
-def _lines(assigned: DataFrame, manifest: DataFrame, labels: Sequence[str],
-           empty_as_null: bool) -> DataFrame:
+def file_lines(assigned: DataFrame, manifest: DataFrame, labels: Sequence[str],
+               empty_as_null: bool = False) -> DataFrame:
+    """Header and data lines of every file in ``manifest``, with the columns that order them."""
     columns = [label_column(label) for label in labels]
     unknown = [c for c in columns if c not in EXPORT_COLUMNS]
     if unknown:
@@ -80,7 +83,7 @@ def _write(t: Tracker, out_dir: str, max_rows: int, labels: Sequence[str], empty
         manifest = materialize(export_manifest(rows, stats, max_rows))
         assigned = assign_files(rows, stats, max_rows)
         order = [F.col("_kind")] + file_order()
-        written = write_named_files(_lines(assigned, manifest, labels, empty_as_null), out_dir,
+        written = write_named_files(file_lines(assigned, manifest, labels, empty_as_null), out_dir,
                                     order, line_sep)
         _quarantine(rows, out_dir, quarantine_dir)
     finally:
@@ -107,8 +110,8 @@ def export_fixed_header_csv(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MA
     columns = [label_column(label) for label in labels]
     schema = ", ".join(f"`{c}` string" for c in columns)
     back = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("lineSep", "\r\n").csv(written))
-    return back.select(F.col("_metadata.file_name").alias("file_name"),
+            .option("escape", '"').option("lineSep", "\r\n").csv([literal_path(path) for path in written]))
+    return back.select(read_file_name().alias("file_name"),
                        *[F.col(c) for c in ("assignment_id",) + tuple(c for c in EXPORT_COLUMNS[1:])])
 
 
@@ -149,8 +152,7 @@ def export_capped_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_RO
     placed = ranged.join(offsets, (ranged.mission_id == offsets.o_mission) & (pid == offsets.o_pid))
     position = F.col("_offset") + idx - F.col("_first") + 1
     file_index = F.floor((position - 1) / F.lit(max_rows)).cast("bigint") + 1
-    named = placed.withColumn("file_name", F.concat(
-        F.col("mission_id"), F.lit("_assignmentExportPart"), file_index.cast("string"), F.lit(".csv")))
+    named = placed.withColumn("file_name", part_file_name(F.col("mission_id"), file_index))
     data = named.select("file_name", "mission_id", F.lit(1).alias("_kind"), "estimation_start",
                         "assignment_id", "assigned_to",
                         csv_line([F.col(c) for c in EXPORT_COLUMNS]).alias("line"))
@@ -158,7 +160,7 @@ def export_capped_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_RO
     counts = data.groupBy("file_name", "mission_id").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     empty = (stats.join(counts.select(F.col("mission_id").alias("c_mission")),
                         stats.mission_id == F.col("c_mission"), "left_anti")
-             .select(F.concat(F.col("mission_id"), F.lit("_assignmentExportPart1.csv")).alias("file_name"),
+             .select(part_file_name(F.col("mission_id"), F.lit(1)).alias("file_name"),
                      "mission_id", F.lit(0).cast("bigint").alias("row_count")))
     manifest = materialize(counts.unionByName(empty))
     headers = manifest.select(

@@ -389,7 +389,7 @@ def reconcile_empty_as_null(spark: SparkSession, pre: Mapping[str, DataFrame],
 
 def sampled_row_diff_rate(pre: Mapping[str, DataFrame], post: Mapping[str, DataFrame],
                           rate: float = 0.1, seed: str = "trackport") -> DataFrame:
-    """(table_name, approx_changed_share, sampled_ids) from a hash sample of ids.
+    """(table_name, approx_changed_share, sampled_ids) from a hash sample of ids; the share of none is NULL.
 
     An id is sampled when a hash of the id (and a seed) falls below ``rate``, so
     both sides keep the same ids and every row of a sampled id; the filter runs
@@ -405,11 +405,12 @@ def sampled_row_diff_rate(pre: Mapping[str, DataFrame], post: Mapping[str, DataF
     changed = diff_digests(a, b).groupBy("table_name").agg(F.count(F.lit(1)).alias("changed"))
     ids = (a.select("table_name", "key").unionByName(b.select("table_name", "key")).distinct()
            .groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_ids")))
-    return (ids.join(changed, "table_name", "left")
+    listed = a.sparkSession.createDataFrame([(n,) for n in names], "table_name string")
+    return (listed.join(ids, "table_name", "left").join(changed, "table_name", "left")
             .select("table_name",
                     (F.coalesce("changed", F.lit(0)) / F.col("sampled_ids")).cast("double")
                     .alias("approx_changed_share"),
-                    F.col("sampled_ids").cast("bigint")))
+                    F.coalesce("sampled_ids", F.lit(0)).cast("bigint").alias("sampled_ids")))
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:

@@ -51,12 +51,13 @@ def header_line(labels: Sequence[str]) -> str:
 
 
 def write_named_files(lines: DataFrame, out_dir: str, order: Sequence[Column],
-                      line_sep: str = "\n") -> list[str]:
+                      line_sep: str = "\n", aside: str | None = None) -> list[str]:
     """Write ``lines`` (columns ``file_name``, ``line`` and the ``order`` inputs) as one file per name.
 
     Rows of a file appear in ``order``. Existing files of the same names are
-    replaced, so a rerun after a stop rewrites every file of the run. Returns
-    the written paths.
+    replaced, so a rerun after a stop rewrites every file of the run; with
+    ``aside``, an existing folder, they are moved there first. Returns the
+    written paths.
     """
     spark = lines.sparkSession
     fs = FileStore(spark, out_dir)
@@ -75,6 +76,8 @@ def write_named_files(lines: DataFrame, out_dir: str, order: Sequence[Column],
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
         target = f"{out_dir.rstrip('/')}/{name}"
+        if aside and fs.exists(target):
+            fs.replace(target, f"{aside}/{name}")
         fs.replace(parts[0], target)
         return target
 

@@ -77,14 +77,19 @@ def date_bounds(spark: SparkSession, url: str, table: str, properties: Mapping[s
 
 
 def load_tracker_jdbc(spark: SparkSession, url: str, properties: Mapping[str, str],
-                      parts: int = 64, prefix: str = "") -> Tracker:
+                      parts: int = 64, prefix: str = "",
+                      plan: Mapping[str, list[str]] | None = None) -> Tracker:
     """The export's five tables read from the database, the large ones split by date.
 
     Folders and users are read by one task each (folders are few next to
-    assignments, users do not grow with the data).
+    assignments, users do not grow with the data). ``plan`` gives each table's
+    conditions instead, as ``read_plan.planned_predicates`` lists them: ranges of
+    nearly equal row counts, planned on an earlier copy of the tables.
     """
     def read(name: str, split_by: str | None = None) -> DataFrame:
         table = prefix + name
+        if plan and name in plan:
+            return cast_flags(read_jdbc_table(spark, url, table, properties, plan[name]), DECLARED_SCHEMAS[name])
         bounds = date_bounds(spark, url, table, properties, split_by) if split_by and parts > 1 else None
         predicates = date_range_predicates(split_by, *bounds, parts) if bounds else None
         return cast_flags(read_jdbc_table(spark, url, table, properties, predicates),

@@ -161,8 +161,11 @@ def link_lists_result(spark: SparkSession, store_dir: str) -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("other")), ",").alias("list")))
 
 
-def fingerprint_result(spark: SparkSession, store_dir: str) -> DataFrame:
+def fingerprint_result(spark: SparkSession, store_dir: str, names: Sequence[str]) -> DataFrame:
+    """(table_name, row_count, checksum) of each named table, one without rows so far included."""
     raw = current_result(spark, store_dir, ["table_name"], ["n", "s1", "s2"],
                          "table_name string, n bigint, s1 decimal(38,0), s2 decimal(38,0)")
-    return raw.select("table_name", F.col("n").cast("bigint").alias("row_count"),
-                      checksum_from_parts(F.col("n"), F.col("s1"), F.col("s2")).alias("checksum"))
+    listed = spark.createDataFrame([(name,) for name in names], "table_name string")
+    return listed.join(raw, "table_name", "left").select(
+        "table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"),
+        checksum_from_parts(F.col("n"), F.col("s1"), F.col("s2")).alias("checksum"))
