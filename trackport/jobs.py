@@ -10,12 +10,13 @@ want their own folders use the functions in ``trackport.plans`` directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackport.operators import chunking, graph, hierarchy, profiling
 from trackport.plans import explain, export, files, fingerprint, range_digests, reconcile, references, restore
 from trackport.session import scratch_path
-from trackport.streaming import incremental
-from trackport.sources.catalog import keyed, post_schema, pre_schema
+from trackport.streaming import incremental, row_check
+from trackport.sources.catalog import KEYED_TABLES, keyed, post_schema, pre_schema
 from trackport.sources.read_plan import SPLIT_COLUMNS, read_plan
 from trackport.sources.tables import load_tracker, read_table
 
@@ -406,6 +407,24 @@ def fingerprint_stream(spark: SparkSession, root: str, state_dir: str | None = N
     return incremental.fingerprint_result(spark, store, list(tables))
 
 
+def row_diff_stream(spark: SparkSession, root: str, store_dir: str | None = None, state_dir: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Check the id-keyed migrated tables against the open snapshot's row digests as they load.
+
+    As in ``row_diff_from_digests``, a store without an open snapshot gets one first.
+    """
+    snapshots = reconcile.SnapshotStore(spark, store_dir or scratch_path(spark, "reconcile"))
+    run_id = snapshots.open_run()
+    if run_id is None or not snapshots.has(run_id, "row_digests"):
+        run_id, _ = reconcile.take_pre_snapshot(spark, snapshots, pre_schema(spark, root), with_row_digests=True)
+    stored = row_check.stored_counts(snapshots.read(run_id, "row_digests").where(F.col("table_name").isin(*KEYED_TABLES)))
+    tables = {name: incremental.stream_table(spark, root, f"mig_{name}", max_files_per_trigger=max_files_per_trigger)
+              for name in KEYED_TABLES}
+    store, ckpt = _stream_dirs(spark, state_dir)
+    incremental.run_to_store(row_check.settled_rows(tables, stored), store, ckpt)
+    return row_check.row_check_result(spark, store, stored)
+
+
 # ------------------------------------------------------------------ migration, as users see it
 
 
