@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import os
 import re
 from collections import Counter, defaultdict
@@ -139,3 +140,13 @@ def test_clashing_columns_null_ids_and_empty_tables(spark, operator):
     nameless = docs.selectExpr("CAST(NULL AS BIGINT) AS doc_id", *docs.columns[1:])
     assert operator(docs.unionByName(nameless)).count() > 0
     assert operator(docs.where("false")).count() == 0
+
+
+def test_a_text_of_many_lines_is_cut_in_one_pass(spark):
+    long = "\n".join("shared line" if i % 3 == 0 else f"line {i}" for i in range(200_000))
+    docs = table(spark, [long, *["shared line"] * 9])
+    start = time.monotonic()
+    found = {row.doc_id: row for row in drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", "kept_text").collect()}
+    assert (found[0].n_lines, found[0].n_dropped) == (200_000, 66_667)
+    assert found[0].kept_text == "\n".join(line for line in long.split("\n") if line != "shared line")
+    assert time.monotonic() - start < 60

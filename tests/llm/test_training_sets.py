@@ -153,6 +153,29 @@ def page_texts(spark, pages: list[tuple[str, str]]) -> list[str]:
     return [row.text for row in sorted(found, key=lambda row: row.page_id)]
 
 
+@pytest.mark.parametrize("page", [
+    "<form action='/'><div>{article}</div><input name='state'></form>",
+    "<div class='content-sidebar-wrap'>{article}<div class='sidebar'>Elsewhere</div></div>",
+    "<div class='nav'><ul><li class='share'>Share<li>More</ul></div>{article}",
+    "<div><li class='ad'>Buy</div>{article}",
+    "{article}<article><h3><a href='/2'>Another story</a></h3><p>What it is about.</p></article>",
+    "<header><h1>Name of the site</h1></header>{article}<footer>Imprint</footer>",
+    "{article}<section class='comments'><article class='comment'><p>A reader's view of it</p></article></section>",
+])
+def test_article_is_found_in_common_page_layouts(page):
+    # Made-up pages.
+    for start in ("<article>", "<article class='post comments-open'>"):
+        article = start + "<h1>Title</h1><p>The story<span class='share'>Share</span><p>goes on</article>"
+        assert html_text.page_blocks(page.replace("{article}", article)) == (["Title", "The story", "goes on"], True)
+
+
+def test_page_without_article_keeps_what_its_heading_stands_in():
+    # Made-up pages.
+    assert html_text.page_blocks("<form><h1>Title</h1><p>Story</p></form>")[0] == ["Title", "Story"]
+    assert html_text.page_blocks("<div class='comments'>nice</div>")[0] == []
+    assert html_text.page_blocks("<p>a<ul><li>b<ul><li>c</ul><li>d</ul>e")[0] == list("abcde")
+
+
 def test_repeated_passages_leave_articles_too(spark):
     # Made-up pages.
     notice = "read more of our invented stories in the app today"

@@ -32,7 +32,7 @@ from trackport.llm.exact_dedup import mark_repeated
 from trackport.llm.texts import byte_slices, plain
 from trackport.operators.graph import connected_components
 from trackport.operators.joins import broadcast_if_small
-from trackport.session import materialize
+from trackport.session import materialize, release, write_table
 
 RUN_BYTES = 1 << 20
 # Documents are compared in blocks of about this many shingles, 4 MB.
@@ -139,15 +139,17 @@ def _per_text(docs: DataFrame, text: str, doc_id: str, width: int, percent: int,
         run, "id bigint, n_shingles bigint, set_hash binary, keys array<bigint>")
 
 
-def _hub_pairs(segments: DataFrame) -> DataFrame:
-    """(hub, id): the documents that share a segment (id, key), each with the hub of the segment."""
+def _hub_pairs(segments: DataFrame) -> tuple[DataFrame, str]:
+    """(hub, id): the documents that share a segment (id, key), each with the hub of the segment; and its path."""
     again = mark_repeated(segments.withColumnRenamed("key", "_hash")).where("_again")
-    again = materialize(again.select("id", F.col("_hash").alias("key")), "shared")
+    again, _, path = write_table(again.select("id", F.col("_hash").alias("key")), "shared")
     repeated = again.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     shared = again.join(repeated, "key")
     ranked = shared.join(shared.groupBy("id").agg(F.count(F.lit(1)).alias("score")), "id")
     hubs = ranked.groupBy("key").agg(F.max(F.struct("score", "id"))["id"].alias("hub"))
-    return shared.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
+    pairs = write_table(shared.join(hubs, "key").where("id != hub").select("hub", "id").distinct(), "pairs")
+    release(segments.sparkSession, path)
+    return pairs[0], pairs[2]
 
 
 def _linked(both: Column, sizes: Column, percent: int) -> Column:
@@ -156,9 +158,10 @@ def _linked(both: Column, sizes: Column, percent: int) -> Column:
 
 
 def _blocks(compared: DataFrame) -> DataFrame:
-    """(hub, left, right, asks, id): members not linked to their hub against all members, in blocks.
+    """(hub, left, right, asks, asked, id): members not linked to their hub against all members, in blocks.
 
-    Each block of the unlinked (asks) meets each block of all members once.
+    Each block of the unlinked (asks) meets each block of all members (asked) once.
+    In a group of one block, as most are, a member takes both parts in one row.
     """
     size = F.greatest(F.lit(1), F.lit(BLOCK_SHINGLES) / F.greatest(F.col("hub_size"), F.lit(1)))
     groups = (compared.groupBy("hub", "hub_size")
@@ -174,11 +177,15 @@ def _blocks(compared: DataFrame) -> DataFrame:
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    asking = members.where("NOT linked").select(
-        "hub", dealt("lefts").alias("left"), every("rights").alias("right"), F.lit(True).alias("asks"), "id")
-    asked = members.select(
-        "hub", every("lefts").alias("left"), dealt("rights").alias("right"), F.lit(False).alias("asks"), "id")
-    return asking.unionByName(asked)
+    def part(rows: DataFrame, left: Column, right: Column, asks: Column, asked: bool) -> DataFrame:
+        return rows.select("hub", left.alias("left"), right.alias("right"), asks.alias("asks"),
+                           F.lit(asked).alias("asked"), "id")
+
+    small = members.where("lefts = 1 AND rights = 1")
+    large = members.where("lefts > 1 OR rights > 1")
+    return (part(small, F.lit(0), F.lit(0), ~F.col("linked"), True)
+            .unionByName(part(large.where("NOT linked"), dealt("lefts"), every("rights"), F.lit(True), False))
+            .unionByName(part(large, every("lefts"), dealt("rights"), F.lit(False), True)))
 
 
 def _links_within(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,7 +198,7 @@ def _links_within(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         _, word = np.unique(keys.flatten().to_numpy(), return_inverse=True)
         owner = np.repeat(np.arange(len(ids)), sizes)
         # Who holds a shingle, among those asked.
-        held = np.flatnonzero(~asks[owner])
+        held = np.flatnonzero(block.column("asked").to_numpy()[owner])
         held = held[np.argsort(word[held], kind="stable")]
         holders, at = owner[held], np.searchsorted(word[held], np.arange(word.max(initial=-1) + 2))
         starts = np.r_[0, np.cumsum(sizes)]
@@ -222,28 +229,33 @@ def near_components(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     null text has none and is linked with nothing. Rows that share an id are
     versions of one document. A null id keeps a null component.
     """
-    sketches = materialize(_per_text(docs, text, doc_id, width, percent, sketch=True), "sketches")
+    spark = docs.sparkSession
+    sketches, _, sketches_path = write_table(_per_text(docs, text, doc_id, width, percent, sketch=True), "sketches")
     known = sketches.where("id IS NOT NULL AND n_shingles > 0")
     first = known.groupBy("set_hash").agg(F.min("id").alias("src"), F.max("id").alias("last")).where("src < last")
     copies = materialize(known.select("set_hash", F.col("id").alias("dst")).join(first, "set_hash")
                          .where("src != dst").select("src", "dst"), "copies")
     distinct = known.join(copies, known.id == copies.dst, "left_anti")
-    pairs = materialize(_hub_pairs(distinct.select("id", F.explode("keys").alias("key"))), "pairs")
+    pairs, pairs_path = _hub_pairs(distinct.select("id", F.explode("keys").alias("key")))
+    sizes = materialize(sketches.select("id", "n_shingles"), "sizes")
+    release(spark, sketches_path)
 
     compared_ids = broadcast_if_small(materialize(
         pairs.select(F.col("id").alias("_id")).union(pairs.select("hub")).distinct(), "ids"))
-    sets = materialize(_per_text(docs.join(compared_ids, F.col(doc_id) == F.col("_id"), "left_semi"),
-                                 text, doc_id, width, percent, sketch=False), "shingles")
+    sets, _, sets_path = write_table(_per_text(docs.join(compared_ids, F.col(doc_id) == F.col("_id"), "left_semi"),
+                                               text, doc_id, width, percent, sketch=False), "shingles")
     of_hub = sets.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys"),
                          F.col("n_shingles").alias("hub_size"))
     both = F.size(F.array_intersect("keys", "hub_keys"))
     compared = materialize(pairs.join(sets, "id").join(of_hub, "hub").select(
         "hub", "id", "hub_size", _linked(both, F.col("n_shingles") + F.col("hub_size"), percent).alias("linked")),
         "compared")
+    release(spark, pairs_path)
     links = (compared.where("linked").select(F.col("hub").alias("src"), F.col("id").alias("dst"))
              .unionByName(_links_within(_blocks(compared), sets, percent)).unionByName(copies))
     components = connected_components(links)
-    return (sketches.join(components, "id", "left")
+    release(spark, sets_path)
+    return (sizes.join(components, "id", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id")))
 
 

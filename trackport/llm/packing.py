@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackport.llm.encoders import ByteLevelEncoder
 from trackport.llm.texts import byte_slices, plain
-from trackport.llm.token_counts import RUN_BYTES, load_tokenizer, safe_parts
+from trackport.llm.token_counts import RUN_BYTES, safe_parts
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -32,25 +33,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
                    text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Cut every document into unpadded training sequences.
 
-    Returns one row per sequence: doc_id, start (the document's ids before it),
-    length, doc_tokens (all ids of the document), ids (little-endian unsigned
-    32-bit), sequence_id and offset (the place in the sequence, always 0). A
-    document is its text's token ids and then ``end_id``, so an empty or null
-    text is one sequence of length 1. Repeated rows are packed each for itself;
+    ``tokenizer`` is the path of a byte-level ``tokenizers`` JSON file that every
+    executor can read. Returns one row per sequence: doc_id, start (the document's
+    ids before it), length, doc_tokens (all ids of the document), ids (little-endian
+    unsigned 32-bit), sequence_id and offset (the place in the sequence, always 0).
+    A document is its text's token ids and then ``end_id``, so an empty or null text
+    is one sequence of length 1. Repeated rows are packed each for itself;
     columns of ``docs`` other than its id and text are left out.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_tokenizer(tokenizer)
+        encode = ByteLevelEncoder(tokenizer, special=True)
+        end = np.array([end_id], np.uint32)
         for batch in batches:
             for first, texts in byte_slices(batch.column(1), RUN_BYTES):
                 rows = []
                 for key, value in zip(batch.column(0).slice(first, len(texts)).to_pylist(), texts):
-                    parts = model.encode_batch_fast(list(safe_parts(value, RUN_BYTES)), add_special_tokens=False)
-                    ids = np.concatenate([*(np.array(part.ids, "<u4") for part in parts),
-                                          np.array([end_id], "<u4")])
+                    ids = np.concatenate([*map(encode, safe_parts(value, RUN_BYTES)), end]).astype("<u4")
                     start = 0
                     for length in binary_pieces(len(ids), longest):
                         rows.append((key, start, length, len(ids), ids[start:start + length].tobytes()))
