@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, sentences, table
-from trackport.llm.ngram_join import drop_near_copies, near_components
+from trackport.llm.ngram_join import drop_near_copies, near_components, parity_bits
 
 
 def brute_force(texts: dict[int, str | None], width: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -61,3 +62,15 @@ def test_null_ids_clashing_columns_and_empty_tables(spark):
     assert kept.columns == docs.columns
     assert sorted(row.doc_id is None for row in kept.collect()) == [False, True, True, True]
     assert near_components(docs.where("false")).count() == 0
+
+
+def test_parity_bits_bound_the_difference():
+    draw = np.random.default_rng(3)
+    for n in (0, 1, 31, 33, 200, 700):
+        shared = draw.integers(0, 2**63, n, np.uint64)
+        a = np.unique(np.r_[shared, draw.integers(0, 2**63, n // 8, np.uint64)])
+        b = np.unique(np.r_[shared, draw.integers(0, 2**63, n // 5, np.uint64)])
+        bits = sorted((parity_bits(a).view(np.uint64), parity_bits(b).view(np.uint64)), key=len)
+        folded = np.bitwise_xor.reduce(bits[1].reshape(-1, len(bits[0])))
+        assert np.bitwise_count(folded ^ bits[0]).sum() <= len(np.setxor1d(a, b))
+        assert len(bits[1]) * 64 >= 2 * max(len(a), len(b))

@@ -32,14 +32,19 @@ RUN_BYTES = 4 << 20
 STREAM_BYTES = 1 << 20
 STREAM_PAGES = 16
 
-# Elements that never hold main text, and those that end a block of text.
+# Elements without any main text, those that may still be wrapped around it, and those that end a block of text.
 OTHER_ELEMENTS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea label fieldset "
-    "dialog menu svg math canvas object iframe audio video".split())
+    "head title script style noscript template button select textarea label svg math canvas object iframe audio "
+    "video".split())
+WRAPPERS = frozenset("nav footer aside form fieldset dialog menu".split())
 BLOCK_ELEMENTS = frozenset(
     "address article blockquote body caption center dd details div dl dt figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hgroup hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr "
     "ul".split())
+# Elements that end where one of their kind begins, unless a list or table of its own lies between.
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "tr": ("tr", "td", "th"),
+         "td": ("td", "th"), "th": ("td", "th")}
+LISTS = frozenset("ul ol menu dl table select".split())
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that name something other than main text.
 OTHER_NAMES = frozenset(
@@ -49,67 +54,143 @@ OTHER_NAMES = frozenset(
     "pagination pager toolbar search login".split())
 
 
+class Element:
+    """An open element: what its text counts as, and where its blocks begin."""
+
+    __slots__ = ("tag", "fate", "first", "article", "main", "holds")
+
+    def __init__(self, tag: str, fate: str, first: int, article: int, main: bool) -> None:
+        self.tag, self.fate, self.first, self.article, self.main = tag, fate, first, article, main
+        self.holds = False
+
+
 class PageText(HTMLParser):
-    """Collects a page's blocks of text, apart for each level of how plainly they are main text."""
+    """Collects a page's blocks of text: (number of the article or 0, whether in a main element, text).
+
+    Elements are kept open on a stack, and the end of one ends all that it holds. A
+    wrapper that is named as something other than main text is judged at its end:
+    if it holds an article or the page's heading, its text stays.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: dict[str, list[str]] = {"article": [], "main": [], "": []}
-        self.inside = {"article": 0, "main": 0}
-        self.skipped, self.depth = "", 0
+        self.blocks: list[tuple[int, bool, str]] = []
+        self.open = [Element("", "", 0, 0, False)]
+        self.articles, self.headed = 0, set()
         self.words: list[str] = []
+        self.hidden = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            self.blocks[next((name for name, depth in self.inside.items() if depth), "")].append(text)
+            self.blocks.append((self.open[-1].article, self.open[-1].main, text))
+
+    def _end(self, depth: int) -> None:
+        """End the open elements from ``depth`` on, the innermost first."""
+        while len(self.open) > depth:
+            element, parent = self.open[-1], self.open[-2]
+            if element.tag in BLOCK_ELEMENTS or element.fate == "judged":
+                self.end_block()
+            self.open.pop()
+            if element.fate == "never":
+                self.hidden -= 1
+            elif element.fate == "judged" and not element.holds:
+                del self.blocks[element.first:]
+            elif element.tag in ("article", "main") and len(self.blocks) > element.first:
+                parent.holds = True
+            elif element.tag == "h1" and len(self.blocks) > element.first:
+                self.headed.add(element.article)
+                # Sites put their own name in the heading of a header.
+                if not any(each.tag in WRAPPERS - {"form"} or each.tag == "header" for each in self.open):
+                    parent.holds = True
+            parent.holds |= element.holds
+
+    def _end_before(self, tag: str) -> None:
+        """End a paragraph before a new block, and an item before the next one."""
+        if tag in ITEMS:
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].tag in LISTS:
+                    break
+                if self.open[depth].tag in ITEMS[tag]:
+                    self._end(depth)
+        elif tag in BLOCK_ELEMENTS:
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].tag in BLOCK_ELEMENTS:
+                    if self.open[depth].tag == "p":
+                        self._end(depth)
+                    break
+
+    def _fate(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """'never' for no main text, 'judged' for a wrapper to be judged at its end, '' for text."""
+        inside = self.open[-1].article or self.open[-1].main
+        if tag in OTHER_ELEMENTS or any(name == "hidden" for name, _ in attrs):
+            return "never"
+        if tag in WRAPPERS or tag == "header" and not inside:
+            return "judged"
+        values = [value.lower() for name, value in attrs if name in ("class", "id", "role") and value]
+        if not values or tag in ("html", "body", "main"):
+            return ""
+        if tag != "article":  # an article's class may say what else the page has, as in comments-open
+            values = [value.replace("-", " ").replace("_", " ") for value in values]
+        if OTHER_NAMES.isdisjoint(" ".join(values).split()):
+            return ""
+        return "judged" if tag in BLOCK_ELEMENTS and tag != "article" else "never"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped == "p" and tag in BLOCK_ELEMENTS:  # a paragraph ends where the next block begins
-            self.skipped = ""
-        if self.skipped:
-            self.depth += tag == self.skipped
+        self._end_before(tag)
+        if tag in VOID_ELEMENTS:
+            if tag == "br":
+                self.words.append(" ")
+            elif tag in BLOCK_ELEMENTS:
+                self.end_block()
             return
-        if tag in BLOCK_ELEMENTS:
+        fate = self._fate(tag, attrs)
+        if tag in BLOCK_ELEMENTS or fate == "judged":
             self.end_block()
-        elif tag == "br":
-            self.words.append(" ")
-        names = {word for name, value in attrs if name in ("class", "id", "role") and value
-                 for word in value.lower().replace("-", " ").replace("_", " ").split()}
-        outside = not any(self.inside.values())
-        if tag not in VOID_ELEMENTS and (
-                tag in OTHER_ELEMENTS or tag == "header" and outside
-                or names & OTHER_NAMES and tag not in ("html", "body", "main")
-                or any(name == "hidden" for name, _ in attrs)):
-            self.skipped, self.depth = tag, 1
-        elif tag in self.inside:
-            self.inside[tag] += 1
+        around = self.open[-1]
+        article = around.article
+        if tag == "article" and not article and not fate and not self.hidden:
+            self.articles += 1
+            article = self.articles
+        self.open.append(Element(tag, fate, len(self.blocks), article, around.main or tag == "main"))
+        self.hidden += fate == "never"
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
-        if tag in BLOCK_ELEMENTS:
-            self.end_block()
-        if self.inside.get(tag):
-            self.inside[tag] -= 1
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag == tag:
+                self._end(depth)
+                return
+            if tag not in BLOCK_ELEMENTS and tag not in WRAPPERS and self.open[depth].tag in BLOCK_ELEMENTS:
+                return  # a stray end tag within a block
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.hidden:
             self.words.append(data)
 
+    def close(self) -> None:
+        super().close()
+        self._end(1)
+        self.end_block()
+
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
-    """The blocks that can be main text, and whether the page marks them as such."""
+    """The blocks that can be main text, and whether the page marks them as such.
+
+    Of several articles, those with a top heading are the page's own and the others
+    teasers. Without such a heading, articles of less than half the longest one's
+    length are teasers.
+    """
     page = PageText()
     page.feed(html)
     page.close()
-    page.end_block()
-    marked = page.blocks["article"] or page.blocks["main"]
-    return marked or page.blocks[""], bool(marked)
+    sizes: dict[int, int] = {}
+    for article, _, text in page.blocks:
+        if article:
+            sizes[article] = sizes.get(article, 0) + len(text)
+    own = sizes.keys() & page.headed or {article for article, size in sizes.items() if 2 * size >= max(sizes.values())}
+    marked = [text for article, _, text in page.blocks if article in own] or [text for _, main, text in page.blocks if main]
+    return marked or [text for _, _, text in page.blocks], bool(marked)
 
 
 @lru_cache(1 << 17)

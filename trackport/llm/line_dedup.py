@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackport.llm.texts import SPACES, ascii_lower, plain
+from trackport.operators.joins import broadcast_if_small
+from trackport.session import materialize
 
 RESULTS = ("n_lines", "n_dropped", "kept_text")
 
@@ -40,6 +42,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     shared = (rows.select(F.explode(F.array_distinct(hashes)).alias("_line"))
               .where("_line IS NOT NULL")
               .groupBy("_line").count().where(F.col("count") >= min_documents).select("_line"))
+    # Read back from a table, so that a line found all over the corpus is broadcast or its rows are split.
+    shared = broadcast_if_small(materialize(shared, "lines"))
 
     # A row is known by its id and text; repeated rows lose the same lines.
     rows = rows.withColumn("_text_hash", F.xxhash64("_text"))
@@ -50,7 +54,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
             .groupBy("_id", "_of").agg(F.collect_set("_at").alias("_lost")))
     joined = rows.join(lost, F.col(doc_id).eqNullSafe(F.col("_id"))
                        & (F.col("_text_hash") == F.col("_of")), "left")
-    lines = F.split("_text", "\n", -1)
+    joined = joined.withColumn("_lines", F.split("_text", "\n", -1))
+    lines = F.col("_lines")  # a column of its own is split once, not for each line
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lost"))
     kept = F.when(F.col("_lost").isNull(), F.col("_text")).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
@@ -58,4 +63,4 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
         "n_lines": F.size(lines).cast("bigint"),
         "n_dropped": F.coalesce(F.size("_lost"), F.lit(0)).cast("bigint"),
         "kept_text": kept,
-    }).drop("_id", "_of", "_lost", "_text", "_text_hash")
+    }).drop("_id", "_of", "_lost", "_lines", "_text", "_text_hash")

@@ -118,8 +118,22 @@ def segment_keys(sets: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_bits(sets: np.ndarray) -> np.ndarray:
+    """All shingles XORed into two bits or more for each, in 64-bit words; a power of two of them.
+
+    Two sets' bits differ in no more places than the sets do in shingles. The higher
+    half can be XORed into the lower one to compare with a set of half as many bits.
+    """
+    words = max(1, 1 << max(0, 2 * len(sets) - 1).bit_length() >> 6)
+    count = np.bincount((_mix(sets) & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
+    return np.packbits((count & 1).astype(bool), bitorder="little").view(np.int64)
+
+
 def _per_text(docs: DataFrame, text: str, doc_id: str, width: int, percent: int, sketch: bool) -> DataFrame:
-    """(id, n_shingles, set_hash, keys) of every document: keys are its sketch segments or all shingles."""
+    """(id, n_shingles, set_hash, keys, bits) of every document.
+
+    keys are its sketch segments, or all shingles along with their parity bits.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, hashes = SizeBands(percent), WordHashes()
         for batch in batches:
@@ -128,15 +142,16 @@ def _per_text(docs: DataFrame, text: str, doc_id: str, width: int, percent: int,
                 keys = [segment_keys(each, bands) for each in sets] if sketch else sets
                 if len(hashes) > 200_000:
                     hashes = WordHashes()
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                bits = [np.zeros(0, np.int64) if sketch else parity_bits(each) for each in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(map(len, sets), pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["id", "n_shingles", "set_hash", "keys"])
+                     *(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, each)]).astype(np.int32)),
+                                                pa.array(np.concatenate(each).view(np.int64))) for each in (keys, bits))],
+                    ["id", "n_shingles", "set_hash", "keys", "bits"])
 
     return docs.select(F.col(doc_id).cast("bigint"), plain(text)).mapInArrow(
-        run, "id bigint, n_shingles bigint, set_hash binary, keys array<bigint>")
+        run, "id bigint, n_shingles bigint, set_hash binary, keys array<bigint>, bits array<bigint>")
 
 
 def _hub_pairs(segments: DataFrame) -> tuple[DataFrame, str]:
@@ -157,6 +172,19 @@ def _linked(both: Column, sizes: Column, percent: int) -> Column:
     return 100 * both >= percent * (sizes - both)
 
 
+def _bits_near(percent: int) -> Column:
+    """Whether the bits of two sets (bits, hub_bits) differ in few enough places for a link."""
+    def folded(bits: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half),
+                                                      lambda a, b: a.bitwiseXOR(b))).otherwise(F.col(bits))
+
+    small, large = F.least("n_shingles", "hub_size"), F.greatest("n_shingles", "hub_size")
+    apart = F.aggregate(F.zip_with(folded("bits", "hub_bits"), folded("hub_bits", "bits"),
+                                   lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    return F.when(100 * small >= percent * large, (100 + percent) * apart <= (100 - percent) * (small + large)).otherwise(False)
+
+
 def _blocks(compared: DataFrame) -> DataFrame:
     """(hub, left, right, asks, asked, id): members not linked to their hub against all members, in blocks.
 
@@ -188,6 +216,39 @@ def _blocks(compared: DataFrame) -> DataFrame:
             .unionByName(part(large, every("lefts"), dealt("rights"), F.lit(False), True)))
 
 
+def _near_bits(a: np.ndarray, b: np.ndarray, size_a: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of ``b`` can belong to sets linked with the set of bits ``a``: few enough bits differ."""
+    fits = 100 * np.minimum(sizes, size_a) >= percent * np.maximum(sizes, size_a)
+    near = np.zeros(len(b), bool)
+    apart = np.bitwise_count(b[fits] ^ a).sum(axis=1, dtype=np.int64)
+    near[fits] = (100 + percent) * apart <= (100 - percent) * (sizes[fits] + size_a)
+    return near
+
+
+def _can_link(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, id): the members for which the bits of some pair in a block leave a link possible."""
+    def run(block: pa.Table) -> pa.Table:
+        asks, asked, ids, sizes = (block.column(c).to_numpy() for c in ("asks", "asked", "id", "n_shingles"))
+        bits = block.column("bits").combine_chunks()
+        starts, words = bits.offsets.to_numpy() - bits.offsets[0].as_py(), bits.flatten().to_numpy().view(np.uint64)
+        lengths = np.diff(starts)
+        found = np.zeros(len(ids), bool)
+        for length in np.unique(lengths):
+            # No linked set is more than twice as large as the other, so one folding of its bits is enough.
+            pool = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            folded = np.array([np.bitwise_xor.reduce(words[starts[i]:starts[i + 1]].reshape(-1, length)) for i in pool])
+            here, open_ = lengths[pool] == length, asked[pool]
+            for k in np.flatnonzero(asks[pool]):
+                other = open_ & (ids[pool] != ids[pool[k]]) & (here | here[k])
+                near = np.flatnonzero(other)[_near_bits(folded[k], folded[other], sizes[pool[k]], sizes[pool][other], percent)]
+                found[pool[near]] = True
+                found[pool[k]] |= len(near) > 0
+        return pa.table({"hub": block.column("hub").filter(pa.array(found)), "id": pa.array(ids[found])})
+
+    return (blocks.join(sets.select("id", "n_shingles", "bits"), "id")
+            .groupBy("hub", "left", "right").applyInArrow(run, "hub bigint, id bigint").distinct())
+
+
 def _links_within(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(src, dst): links that connect what is linked within each block."""
     def run(block: pa.Table) -> pa.Table:
@@ -227,8 +288,11 @@ def near_components(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     reachable by links, the document's own included. Words are split at ASCII
     white space, with A-Z lower-cased. A shorter text is one shingle; an empty or
     null text has none and is linked with nothing. Rows that share an id are
-    versions of one document. A null id keeps a null component.
+    versions of one document. A null id keeps a null component. ``percent`` is 50 or
+    more, so that no linked set is over twice as large as the other.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"the similarity must be from 50 to 100 percent, not {percent}")
     spark = docs.sparkSession
     sketches, _, sketches_path = write_table(_per_text(docs, text, doc_id, width, percent, sketch=True), "sketches")
     known = sketches.where("id IS NOT NULL AND n_shingles > 0")
@@ -244,15 +308,21 @@ def near_components(docs: DataFrame, width: int = 5, percent: int = 80, text: st
         pairs.select(F.col("id").alias("_id")).union(pairs.select("hub")).distinct(), "ids"))
     sets, _, sets_path = write_table(_per_text(docs.join(compared_ids, F.col(doc_id) == F.col("_id"), "left_semi"),
                                                text, doc_id, width, percent, sketch=False), "shingles")
-    of_hub = sets.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys"),
-                         F.col("n_shingles").alias("hub_size"))
+    of_hub = sets.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys"), F.col("n_shingles").alias("hub_size"))
+    # Bits tell most pairs apart before any shingles are fetched.
+    bits = sets.select("id", "n_shingles", "bits")
+    of_hubs = bits.toDF("hub", "hub_size", "hub_bits")
+    sized = materialize(pairs.join(bits, "id").join(of_hubs, "hub").select(
+        "hub", "id", "hub_size", _bits_near(percent).alias("near")), "sized")
     both = F.size(F.array_intersect("keys", "hub_keys"))
-    compared = materialize(pairs.join(sets, "id").join(of_hub, "hub").select(
-        "hub", "id", "hub_size", _linked(both, F.col("n_shingles") + F.col("hub_size"), percent).alias("linked")),
-        "compared")
+    near = sized.where("near").select("hub", "id").join(sets, "id").join(of_hub, "hub").select(
+        "hub", "id", "hub_size", _linked(both, F.col("n_shingles") + F.col("hub_size"), percent).alias("linked"))
+    compared = materialize(near.unionByName(sized.where("NOT near").select(
+        "hub", "id", "hub_size", F.lit(False).alias("linked"))), "compared")
     release(spark, pairs_path)
+    open_ = materialize(compared.join(_can_link(_blocks(compared), sets, percent), ["hub", "id"]), "open")
     links = (compared.where("linked").select(F.col("hub").alias("src"), F.col("id").alias("dst"))
-             .unionByName(_links_within(_blocks(compared), sets, percent)).unionByName(copies))
+             .unionByName(_links_within(_blocks(open_), sets, percent)).unionByName(copies))
     components = connected_components(links)
     release(spark, sets_path)
     return (sizes.join(components, "id", "left")
