@@ -80,7 +80,13 @@ class PageText(HTMLParser):
         self.words: list[str] = []
         self.hidden = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed."""
+        return j
+
     def end_block(self) -> None:
+        if not self.words:
+            return
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
@@ -124,10 +130,12 @@ class PageText(HTMLParser):
     def _fate(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         """'never' for no main text, 'judged' for a wrapper to be judged at its end, '' for text."""
         inside = self.open[-1].article or self.open[-1].main
-        if tag in OTHER_ELEMENTS or any(name == "hidden" for name, _ in attrs):
+        if tag in OTHER_ELEMENTS or attrs and any(name == "hidden" for name, _ in attrs):
             return "never"
         if tag in WRAPPERS or tag == "header" and not inside:
             return "judged"
+        if not attrs:
+            return ""
         values = [value.lower() for name, value in attrs if name in ("class", "id", "role") and value]
         if not values or tag in ("html", "body", "main"):
             return ""
