@@ -1,8 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes all documents that the one before has kept. Its result is
-written as Parquet and read again, so a lost executor or a restart costs one
-stage at most.
+written as Parquet and read again, so a lost executor costs work of the running
+stage alone. Each run starts with the first stage.
 """
 
 from __future__ import annotations
