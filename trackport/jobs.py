@@ -65,12 +65,12 @@ def mission_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def export_manifest(spark: SparkSession, root: str, max_rows: int = chunking.DEFAULT_MAX_ROWS) -> DataFrame:
     t = load_tracker(spark, root)
-    return chunking.export_manifest(export.export_rows(t), chunking.mission_stats(t), max_rows)
+    return chunking.export_manifest(export.export_keys(t), chunking.mission_stats(t), max_rows)
 
 
 def assignment_files(spark: SparkSession, root: str, max_rows: int = chunking.DEFAULT_MAX_ROWS) -> DataFrame:
     t = load_tracker(spark, root)
-    return chunking.assignment_files(export.export_rows(t), chunking.mission_stats(t), max_rows)
+    return chunking.assignment_files(export.export_keys(t), chunking.mission_stats(t), max_rows)
 
 
 def mission_export_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -115,6 +115,17 @@ def export_rows(t: Tracker, users: DataFrame | None = None, info: DataFrame | No
     )
 
 
+def export_keys(t: Tracker) -> DataFrame:
+    """(assignment_id, mission_id) of every export row, for counting: no lists or folder paths are built."""
+    users = broadcast_if_small(t.user_info.select("id", "full_name"))
+    heads = live_headers(t)
+    creators = users.select(F.col("id").alias("u_id"))
+    names = assignee_names(t.liaison, users).select(F.col("assignment_id").alias("n_id"))
+    return (heads.join(names, heads.id == names.n_id, "left")
+            .join(creators, heads.created_by_id == creators.u_id, "inner")
+            .select(F.col("id").alias("assignment_id"), "mission_id"))
+
+
 def export_assignments(t: Tracker) -> DataFrame:
     """One row per live assignment and assignee, in the 21 import columns plus mission_id."""
     return export_rows(t).select(*OUTPUT_COLUMNS)
