@@ -7,7 +7,6 @@ skew list building and joins.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,37 +121,16 @@ def approx_distinct_targets(liaison: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows")))
 
 
-def _local_frequent(min_share: float):
-    """Per partition: the origins holding at least ``min_share`` of that partition's rows."""
-    def nominate(batches):
-        counts, size = [], 0
-        for batch in batches:
-            size += len(batch)
-            counts.append(batch["origin_id"].value_counts(dropna=False))
-        if size:
-            total = pd.concat(counts).groupby(level=0).sum()
-            yield pd.DataFrame({"origin_id": total[total >= min_share * size].index.astype(object)})
-    return nominate
-
-
 def frequent_link_origins(liaison: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Origins holding at least ``min_share`` of all link rows, with their share.
 
-    Two passes, no shuffle of all origins: an origin at or above the share
-    overall is at or above it in at least one partition, so each partition
-    nominates its own frequent origins (a count per partition, combined on the
-    map side only within the partition), and the few candidates are then
-    counted exactly over the whole table.
+    Rows are counted per origin on each task before the shuffle, so a frequent
+    origin sends one count per task.
     """
     total = liaison.count()
-    if total == 0:
-        return liaison.sparkSession.createDataFrame([], "origin_id string, approx_share double")
-    candidates = (liaison.select("origin_id")
-                  .mapInPandas(_local_frequent(min_share), "origin_id string").distinct())
-    exact = (liaison.join(broadcast_if_small(candidates), "origin_id", "left_semi")
-             .groupBy("origin_id").agg(F.count(F.lit(1)).alias("c")))
-    return (exact.filter(F.col("c") >= F.lit(min_share * total))
-            .select("origin_id", (F.col("c") / F.lit(float(total))).alias("approx_share")))
+    counts = liaison.where("origin_id IS NOT NULL").groupBy("origin_id").agg(F.count(F.lit(1)).alias("c"))
+    return (counts.where(F.col("c") >= F.lit(min_share * total))
+            .select("origin_id", (F.col("c") / F.lit(float(max(total, 1)))).alias("approx_share")))
 
 
 def mission_export_summary(t: Tracker, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
