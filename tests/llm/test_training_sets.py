@@ -80,6 +80,12 @@ def test_sources_come_near_their_targets(spark):
     for name in names:
         assert target[name] == pytest.approx(share[name])
         assert abs(taken[name] - target[name]) <= 0.01 * target[name] + 20
+        # Before rounding the rates meet the target, and their log-odds grow evenly with the length.
+        own = [row for row in rows if row.source == name and row["size"]]
+        assert sum(row.rate * row["size"] for row in own) == pytest.approx(target[name], rel=1e-6)
+        if target[name] < 2 * size[name]:
+            tilts = [np.log(row.rate / (2 - row.rate)) / row["size"] for row in own]
+            assert tilts == pytest.approx([np.mean(tilts)] * len(own), rel=0.1, abs=1e-9)
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in mix_sources(docs).collect()}
     assert take_mix(docs).count() == sum(row.copies for row in rows)
     assert take_mix(docs).columns == docs.columns

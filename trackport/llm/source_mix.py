@@ -3,9 +3,12 @@
 A document's rate is how often the mix takes it on average. Among all rates
 between 0 and ``ceiling`` that meet the token target of each source, entropy
 balancing takes those nearest to the documents' prior rates. The convex dual
-has one unknown per source, and its solution tilts the odds of every prior
-exponentially. Documents of one source and prior share a rate, so the dual is
-solved by Newton steps over their summed tokens, all sources in parallel.
+has one unknown per source, and its solution multiplies the odds of each prior
+by an exponential of the document's length. So a source that must shrink or grow
+does it with its long documents first, and the most documents keep their rate.
+Documents are summed by source, prior and length, in steps of an eighth octave;
+Newton's steps on the dual need these sums alone and run for all sources in
+parallel.
 
 Rounding goes by a hash of the document, so reruns agree. What it leaves between
 the taken words and the target of a source is closed by adding or removing
@@ -22,8 +25,12 @@ from pyspark.sql import functions as F
 from trackport.llm.texts import WORD, plain
 from trackport.session import materialize
 
-# Newton's steps double the correct digits; the first few are held to a length of 2.
-NEWTON_STEPS = 30
+# Newton's steps double the correct digits; one that would leave the known bounds halves them instead.
+NEWTON_STEPS = 60
+# Bounds of the tilt per word: beyond them every rate is 0 or the ceiling.
+MOST_TILT = 100.0
+# Lengths are told apart by this share of an octave, which bounds the sums kept per source.
+LENGTHS_PER_OCTAVE = 8
 # Priors are told apart by this step, which bounds the sums kept per source.
 PRIOR_STEP = 0.01
 
@@ -52,31 +59,45 @@ def weighted_targets(sources: DataFrame, weights: Sequence[float], share: float,
     return weighted.withColumn("_target", F.least(F.col("_weight") * level, most.cast("double"))).drop("_weight")
 
 
+def _length(size: Column) -> Column:
+    """The size that stands for all sizes of its step; 0 for texts without words."""
+    step = F.round(F.log2(F.greatest(size, F.lit(1))) * LENGTHS_PER_OCTAVE)
+    return F.when(size > 0, F.pow(F.lit(2.0), step / LENGTHS_PER_OCTAVE)).otherwise(0.0)
+
+
 def _rate(prior: Column, tilt: Column, ceiling: int) -> Column:
     """The prior with its odds against the ceiling multiplied by exp(tilt)."""
-    odds = prior * F.exp(tilt)
-    return ceiling * odds / (odds + ceiling - prior)
+    return ceiling / (1 + (ceiling - prior) / prior * F.exp(-tilt))
 
 
 def balance(groups: DataFrame, ceiling: int) -> DataFrame:
-    """Solve the dual: add ``_tilt`` to sources with their ``_priors`` (prior, tokens) and ``_target``.
+    """Solve the dual: add ``_tilt`` to sources with their ``_groups`` (prior, length, tokens) and ``_target``.
 
-    The tilt is null where only the ceiling itself meets the target.
+    The tilt holds for one word. It is null where only the ceiling itself meets the target.
     """
-    def step(tilt: Column, _: Column) -> Column:
+    def step(state: Column, _: Column) -> Column:
         def add(sums: Column, group: Column) -> Column:
-            rate = _rate(group["prior"], tilt, ceiling)
+            rate = _rate(group["prior"], state["tilt"] * group["length"], ceiling)
+            slope = group["tokens"] * group["length"] * rate * (1 - rate / ceiling)
             return F.struct((sums["taken"] + group["tokens"] * rate).alias("taken"),
-                            (sums["slope"] + group["tokens"] * rate * (1 - rate / ceiling)).alias("slope"))
+                            (sums["slope"] + slope).alias("slope"))
+
+        def move(sums: Column) -> Column:
+            gap = F.col("_target") - sums["taken"]
+            low = F.when(gap >= 0, state["tilt"]).otherwise(state["low"])
+            high = F.when(gap <= 0, state["tilt"]).otherwise(state["high"])
+            newton = state["tilt"] + F.try_divide(gap, sums["slope"])
+            inside = (newton >= low) & (newton <= high)
+            return F.struct(F.when(inside, newton).otherwise((low + high) / 2).alias("tilt"),
+                            low.alias("low"), high.alias("high"))
 
         start = F.struct(F.lit(0.0).alias("taken"), F.lit(0.0).alias("slope"))
-        sums = F.aggregate("_priors", start, add)
-        move = F.try_divide(F.col("_target") - sums["taken"], sums["slope"])
-        return tilt + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.coalesce(move, F.lit(0.0))))
+        return F.aggregate("_groups", start, add, move)
 
+    start = F.struct(F.lit(0.0).alias("tilt"), F.lit(-MOST_TILT).alias("low"), F.lit(MOST_TILT).alias("high"))
     full = F.col("_target") >= F.col("_source_size") * ceiling
     steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
-    return groups.withColumn("_tilt", F.when(~full, F.aggregate(steps, F.lit(0.0), step)))
+    return groups.withColumn("_tilt", F.when(~full, F.aggregate(steps, start, step, lambda state: state["tilt"])))
 
 
 def _corrections(ceiling: int) -> Column:
@@ -111,18 +132,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     size = F.regexp_count(plain(text), F.lit(WORD)).cast("bigint")
     level = F.round((F.lit(1.0) if prior is None else prior) / PRIOR_STEP) * PRIOR_STEP
     level = F.greatest(F.lit(PRIOR_STEP), F.least(level, F.lit(ceiling - PRIOR_STEP)))
-    rows = rows.withColumns({"size": size, "_prior": level})
+    rows = rows.withColumns({"size": size, "_prior": level}).withColumn("_length", _length(F.col("size")))
 
-    tokens = rows.groupBy(F.col(source).alias("_source"), "_prior").agg(F.sum("size").alias("tokens"))
+    tokens = rows.groupBy(F.col(source).alias("_source"), "_prior", "_length").agg(F.sum("size").alias("tokens"))
     sources = tokens.groupBy("_source").agg(
         F.sum("tokens").alias("_source_size"),
-        F.collect_list(F.struct(F.col("_prior").alias("prior"), F.col("tokens"))).alias("_priors"))
+        F.array_sort(F.collect_list(F.struct(F.col("_prior").alias("prior"), F.col("_length").alias("length"),
+                                             "tokens"))).alias("_groups"))
     balanced = materialize(balance(weighted_targets(sources, weights, share, ceiling), ceiling)
-                           .drop("_priors"), "mix")
+                           .drop("_groups"), "mix")
 
     key = F.xxhash64(F.col(doc_id), F.col("size"))
     drawn = F.pmod(key, F.lit(1 << 40)) / float(1 << 40)
-    rate = F.coalesce(_rate(F.col("_prior"), F.col("_tilt"), ceiling), F.lit(float(ceiling)))
+    rate = F.coalesce(_rate(F.col("_prior"), F.col("_tilt") * F.col("_length"), ceiling), F.lit(float(ceiling)))
     rounded = (rows.join(balanced, F.col(source).eqNullSafe(F.col("_source")), "left")
                .withColumns({"_key": key, "rate": rate})
                .withColumn("copies", (F.floor("rate") + (drawn < F.col("rate") % 1).cast("int")).cast("int")))
@@ -143,7 +165,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
             .withColumn("copies", F.col("copies") + F.coalesce(moved, F.lit(0)))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .withColumnsRenamed({"_source_size": "source_size", "_target": "target"})
-            .drop("_source", "_prior", "_tilt", "_key", "_of", "_moves"))
+            .drop("_source", "_prior", "_length", "_tilt", "_key", "_of", "_moves"))
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
