@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackport.operators import chunking, graph, hierarchy, profiling
-from trackport.plans import explain, export, files, fingerprint, range_digests, reconcile, references, restore
+from trackport.plans import discovery, explain, export, files, fingerprint, range_digests, reconcile, references
+from trackport.plans import restore, split
 from trackport.session import scratch_path
 from trackport.streaming import incremental, row_check
 from trackport.sources.catalog import KEYED_TABLES, keyed, post_schema, pre_schema
@@ -100,6 +101,11 @@ def file_row_order(spark: SparkSession, root: str, max_rows: int = chunking.DEFA
     return files.file_row_order(load_tracker(spark, root), max_rows)
 
 
+def split_by_mission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one copy of the tracker's tables per mission, each complete for export, and count their rows."""
+    return split.split_by_mission(load_tracker(spark, root), out_dir or scratch_path(spark, "split"))
+
+
 # ------------------------------------------------------------------ links and folders
 
 
@@ -335,6 +341,11 @@ def repair_migrated_tables(spark: SparkSession, root: str, out_dir: str | None =
                                  out_dir or scratch_path(spark, "repaired"))
 
 
+def discover_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns name rows of which tables, found from the data on both sides of the migration."""
+    return discovery.discover_references({"pre": pre_schema(spark, root), "post": post_schema(spark, root)})
+
+
 def broken_references(spark: SparkSession, root: str) -> DataFrame:
     return references.broken_references(pre_schema(spark, root), post_schema(spark, root))
 
