@@ -1,7 +1,7 @@
 """Exact duplicates: a Bloom filter picks the rows that may have a copy, and only those shuffle.
 
 Pass one reads nothing but 64-bit text hashes. Hashes met more than once are
-set in a blocked Bloom filter of fixed size. Pass two tests each row against
+set in a blocked Bloom filter, whose size follows their number. Pass two tests each row against
 the broadcast filter: most rows have no copy and pass straight through; the
 rest are grouped by the SHA-256 of their text, so a false positive costs a
 shuffled row and never a wrong answer.
@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackport.llm.texts import ascii_lower, plain
+from trackport.session import write_table
 
 # A block is one 4 KB bitmap, the size that Spark's bitmap aggregates build.
 BLOCK_BITS = 32_768
-# 2,048 blocks are 8 MB: the filter never grows beyond that, whatever the input.
-FILTER_BLOCKS = 2_048
+# With this many bits for each repeated value, about one in 200 others passes as repeated.
+BITS_PER_VALUE = 16
+# 16,384 blocks are 64 MB, enough for 33 million repeated values. The filter is broadcast, so
+# it stops growing there: with more values more rows shuffle, and results stay the same.
+MOST_BLOCKS = 16_384
 PROBES = 3
 
 RESULTS = ("text_sha256", "keep_id", "group_size", "kept")
@@ -28,20 +32,22 @@ def _probes(text_hash: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(text_hash, F.lit(i)), F.lit(BLOCK_BITS)) for i in range(PROBES)]
 
 
-def _block(text_hash: Column) -> Column:
-    return F.pmod(text_hash, F.lit(FILTER_BLOCKS))
+def _block(text_hash: Column, blocks: int) -> Column:
+    return F.pmod(text_hash, F.lit(blocks))
 
 
-def repeated_filter(hashes: DataFrame) -> DataFrame:
-    """The Bloom filter of values that column ``_hash`` holds twice or more: (_block, _bits).
+def repeated_filter(hashes: DataFrame) -> tuple[DataFrame, int]:
+    """The Bloom filter of values that column ``_hash`` holds twice or more: (_block, _bits), and its size in blocks.
 
     Counts combine before the shuffle, so a text with millions of copies sends
     one row per task.
     """
-    repeated = hashes.groupBy("_hash").count().where("count > 1")
-    bits = repeated.select(_block(F.col("_hash")).alias("_block"),
+    repeated, seen, _ = write_table(hashes.groupBy("_hash").count().where("count > 1").select("_hash"),
+                                    "repeated", {"n": F.count(F.lit(1))})
+    blocks = min(MOST_BLOCKS, seen["n"] * BITS_PER_VALUE // BLOCK_BITS + 1)
+    bits = repeated.select(_block(F.col("_hash"), blocks).alias("_block"),
                            F.explode(F.array(*_probes(F.col("_hash")))).alias("_bit"))
-    return bits.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    return bits.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits")), blocks
 
 
 def _is_set(bits: Column, bit: Column) -> Column:
@@ -52,8 +58,8 @@ def _is_set(bits: Column, bit: Column) -> Column:
 
 def mark_repeated(rows: DataFrame) -> DataFrame:
     """Add ``_again``: false only where no other row has the same value in column ``_hash``."""
-    blocks = repeated_filter(rows.select("_hash"))
-    rows = rows.withColumn("_block", _block(F.col("_hash"))).join(F.broadcast(blocks), "_block", "left")
+    bitmaps, blocks = repeated_filter(rows.select("_hash"))
+    rows = rows.withColumn("_block", _block(F.col("_hash"), blocks)).join(F.broadcast(bitmaps), "_block", "left")
     again = F.lit(True)
     for bit in _probes(F.col("_hash")):
         again = again & _is_set(F.col("_bits"), bit)
