@@ -107,6 +107,15 @@ def test_toxicity_of_documents_never_trained_on(spark):
     assert score_toxicity(table(spark, ODD_TEXTS), untrained).where("predicted = 1").count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up texts of one word each; each word stands in four texts, all of one class.
+    rows = spark.range(32_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"),
+                                      F.md5((F.col("id") % 8_000).cast("string")).alias("text")).cache()
+    scored = score_toxicity(rows, fit_classifier(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")))
+    assert scored.where("predicted = toxic").count() >= 0.95 * 32_000
+    rows.unpersist()
+
+
 def test_quality_rules_part_good_from_poor_documents(spark):
     docs, labels = documents(spark, data_dir("sf0.1")), read_table(spark, data_dir("sf0.1"), "labels")
     # The default limits also follow from the other four fifths of the ids alone.

@@ -1,16 +1,20 @@
 """A toxicity classifier: hashed word embeddings, convolutions of several widths and max pooling.
 
-The network is trained with numpy on a bounded sample of labelled documents and
-then scores every whole text on the executors. A word's vector is the sum of two
-hashed embeddings, one of the word and one of its first letters, so inflected and
-new forms of a word stay close to it. Thresholds differ between languages; the
+The network learns from every labelled document and then scores every whole
+text. In each pass over the labelled texts, each task trains a copy of the
+network on its share, and the copies are averaged; only weights and counts of a
+fixed size reach the Spark driver. A word's vector is the sum of two hashed
+embeddings, one of the word and one of its first letters, so inflected and new
+forms of a word stay close to it. Thresholds differ between languages; the
 language is guessed from the text's own function words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 
 from trackport.llm.quality_rules import COMMON_WORDS
 from trackport.llm.texts import byte_slices, plain
+from trackport.operators.joins import broadcast_if_small
+from trackport.session import release, write_table
 
 RUN_BYTES = 2 << 20
 BUCKETS = 1 << 15
@@ -31,6 +37,10 @@ DIMENSIONS = 12
 # toxic weighs as much as this many times that share of toxic texts missed.
 FALSE_ALARM = 5
 LANGUAGES = tuple(COMMON_WORDS)
+# About as many texts go to each copy of the network, as long as there are enough cores.
+TEXTS_PER_COPY = 4096
+# Labels up to this number are sent to the documents; more are joined by a shuffle.
+BROADCAST_LABELS = 4_000_000
 
 _MARKS = b".,;:!?'\"()-"
 
@@ -87,13 +97,54 @@ class Network:
     def logit(self, words: np.ndarray) -> float:
         return float((np.maximum(self.pooled(words)[0], 0) * self.output).sum() + self.bias)
 
-
-def _start(texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> Network:
-    """Random weights, but for one dimension: how much likelier a bucket is in a toxic text."""
-    found = np.ones((2, BUCKETS))
-    for words, label in zip(texts, labels):
-        found[label, np.unique(words)] += 1
-    odds = np.log(found[1] / (1 + labels.sum())) - np.log(found[0] / (1 + (1 - labels).sum()))
+    def learn(self, words: np.ndarray, label: int, step: float) -> None:
+        """One step of gradient descent on one text."""
+        best, at = self.pooled(words)
+        active = np.maximum(best, 0)
+        logit = np.clip((active * self.output).sum() + self.bias, -30, 30)
+        error = step * (1 / (1 + np.exp(-logit)) - label)
+        back = error * self.output * (best > 0)
+        self.output -= error * active
+        self.bias -= error
+        for w, (width, bank) in enumerate(zip(WIDTHS, self.banks)):
+            if len(words) < width:
+                continue
+            for k in range(width):  # only the words of the highest response learn
+                rows = words[at[w] + k]
+                vectors = self.embedding[rows].sum(1)
+                change = bank[k] * back[w]
+                bank[k] -= vectors.T * back[w]
+                for side in range(rows.shape[1]):
+                    np.subtract.at(self.embedding, rows[:, side], change.T)
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row, the embeddings first."""
+        return np.concatenate([self.embedding.ravel(), *[bank.ravel() for bank in self.banks],
+                               self.output.ravel(), [self.bias]]).astype(np.float64)
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> Network:
+        sizes = [BUCKETS * DIMENSIONS, *[width * DIMENSIONS * FILTERS for width in WIDTHS], len(WIDTHS) * FILTERS]
+        embedding, *banks, output, bias = np.split(weights, np.cumsum(sizes))
+        return cls(embedding.reshape(BUCKETS, DIMENSIONS).astype(np.float32),
+                   [bank.reshape(width, DIMENSIONS, FILTERS).astype(np.float32) for width, bank in zip(WIDTHS, banks)],
+                   output.reshape(len(WIDTHS), FILTERS).copy(), float(bias[0]))
+
+
+def _untrained() -> Network:
+    """A network that calls nothing toxic."""
+    return Network(np.zeros((BUCKETS, DIMENSIONS), np.float32),
+                   [np.zeros((width, DIMENSIONS, FILTERS), np.float32) for width in WIDTHS],
+                   np.zeros((len(WIDTHS), FILTERS)), -5.0)
+
+
+def _start(found: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> Network:
+    """Random weights, but for one dimension: how much likelier a bucket is in a toxic text.
+
+    ``found`` counts the texts of each class that hold a bucket, ``totals`` those of each class.
+    """
+    found = found + 1
+    odds = np.log(found[1] / (1 + totals[1])) - np.log(found[0] / (1 + totals[0]))
     embedding = random.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32)
     embedding[:, 0] = np.where(found.sum(0) > 4, odds, 0) / 2
     banks = [random.normal(0, 0.1, (width, DIMENSIONS, FILTERS)).astype(np.float32) for width in WIDTHS]
@@ -102,88 +153,133 @@ def _start(texts: list[np.ndarray], labels: np.ndarray, random: np.random.Genera
     return Network(embedding, banks, np.full((len(WIDTHS), FILTERS), 1 / (FILTERS * len(WIDTHS))), -2.0)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, langs: np.ndarray, epochs: int = 6,
-          rate: float = 0.05, seed: int = 7) -> Network:
-    """Fit by stochastic gradient descent, one text at a time; every fifth text sets the thresholds.
+def _words(coded: bytes) -> np.ndarray:
+    return np.frombuffer(coded, np.int16).reshape(-1, 2)
+
+
+def _summed(texts: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the rows of ``size`` numbers that ``part`` makes of each task's texts, added up in a tree."""
+    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([part(batches).astype(np.float64).tobytes()], pa.binary())], ["part"])
+
+    parts = texts.select("label", "words").mapInArrow(one, "part binary")
+    return parts.rdd.map(lambda row: np.frombuffer(row.part)).treeAggregate(np.zeros(size), add, add)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How many texts of each class hold each bucket, then how many there are of each class."""
+    found, totals = np.zeros((2, BUCKETS)), np.zeros(2)
+    for batch in batches:
+        for label, words in zip(batch["label"].to_pylist(), batch["words"]):
+            found[label, np.unique(_words(words.as_buffer()))] += 1
+            totals[label] += 1
+    return np.concatenate([found.ravel(), totals])
+
+
+def train(texts: DataFrame, epochs: int = 6, rate: float = 0.05, seed: int = 7) -> Network:
+    """Fit to all ``texts`` (label, words) by gradient descent, a copy of the network for each task.
 
-    Classes count alike, however rare one is. Without texts of both classes the
-    network calls nothing toxic.
+    After each pass the copies are averaged by their numbers of texts. A bucket's
+    embedding is averaged over the copies that met it, so rare words learn as fast as
+    common ones. Classes count alike, however rare one is. Without texts of both
+    classes the network calls nothing toxic.
     """
+    counts = _summed(texts, _count, 2 * BUCKETS + 2)
+    found, totals = counts[:-2].reshape(2, BUCKETS), counts[-2:]
+    if not totals.all():
+        return _untrained()
     random = np.random.default_rng(seed)
-    held = np.arange(len(texts)) % 5 == 4
-    fitted = np.flatnonzero(~held)
-    if len(set(labels[fitted].tolist())) < 2:
-        return Network(np.zeros((BUCKETS, DIMENSIONS), np.float32),
-                       [np.zeros((width, DIMENSIONS, FILTERS), np.float32) for width in WIDTHS],
-                       np.zeros((len(WIDTHS), FILTERS)), -5.0)
-    net = _start([texts[i] for i in fitted], labels[fitted], random)
-    weight = len(fitted) / 2 / np.bincount(labels[fitted], minlength=2)
+    net = _start(found, totals, random)
+    balance = np.minimum(totals.sum() / 2 / totals, 5)
     for epoch in range(epochs):
-        step = rate / (1 + epoch)
-        for i in random.permutation(fitted):
-            words, (best, at) = texts[i], net.pooled(texts[i])
-            active = np.maximum(best, 0)
-            logit = np.clip((active * net.output).sum() + net.bias, -30, 30)
-            error = step * min(weight[labels[i]], 5) * (1 / (1 + np.exp(-logit)) - labels[i])
-            back = error * net.output * (best > 0)
-            net.output -= error * active
-            net.bias -= error
-            for w, (width, bank) in enumerate(zip(WIDTHS, net.banks)):
-                if len(words) < width:
-                    continue
-                for k in range(width):  # only the words of the highest response learn
-                    rows = words[at[w] + k]
-                    vectors = net.embedding[rows].sum(1)
-                    change = bank[k] * back[w]
-                    bank[k] -= vectors.T * back[w]
-                    for side in range(rows.shape[1]):
-                        np.subtract.at(net.embedding, rows[:, side], change.T)
-    net.thresholds = _thresholds(np.array([net.logit(t) for t in texts]), labels, langs, held)
+        before = net.weights()
+        shared = texts.sparkSession.sparkContext.broadcast((before, random))
+
+        def learned(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            start, order = deepcopy(shared.value)
+            copy, n = Network.of(start), 0
+            for batch in batches:
+                labels, words = batch["label"].to_pylist(), batch["words"]
+                for i in order.permutation(len(labels)):
+                    copy.learn(_words(words[i].as_buffer()), labels[i], rate / (1 + epoch) * balance[labels[i]])
+                n += len(labels)
+            change = copy.weights() - start
+            met = change[:BUCKETS * DIMENSIONS].reshape(BUCKETS, DIMENSIONS).any(1)
+            return n * np.concatenate([change, met, [1]])
+
+        total = _summed(texts, learned, len(before) + BUCKETS + 1)
+        change, met, n = total[:len(before)], total[len(before):-1], total[-1]
+        shares = np.full(len(before), n)
+        shares[:BUCKETS * DIMENSIONS] = np.repeat(np.maximum(met, 1), DIMENSIONS)
+        net = Network.of(before + change / shares)
+        random.permutation(int(n))  # draws on, so that the next pass takes the texts in another order
+        shared.destroy()
     return net
 
 
-def _thresholds(logits: np.ndarray, labels: np.ndarray, langs: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """The logit per language that best parts the held-out texts; the overall one where either class is rare."""
+def _thresholds(logits: np.ndarray, labels: np.ndarray, langs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The logit per language that best parts the classes; the overall one where either class is rare.
+
+    Each entry stands for ``counts`` texts of the same logit, label and language.
+    """
     def best(chosen: np.ndarray, otherwise: float) -> float:
-        x, y = logits[chosen], labels[chosen]
-        if min(y.sum(), len(y) - y.sum()) < 10:
+        values, at = np.unique(logits[chosen], return_inverse=True)
+        clean, toxic = (np.bincount(at, counts[chosen] * (labels[chosen] == kind), len(values)) for kind in (0, 1))
+        if min(clean.sum(), toxic.sum()) < 10 or len(values) < 2:
             return otherwise
-        cuts = np.sort(x)
-        cuts = (cuts[1:] + cuts[:-1]) / 2
-        right = np.array([((x >= c) & (y == 1)).sum() / y.sum()
-                          - FALSE_ALARM * ((x >= c) & (y == 0)).sum() / (1 - y).sum() for c in cuts])
-        return float(np.mean(cuts[right >= right.max() - 1e-9]))
+        # What stands at or above each cut, from the highest value down.
+        right = (toxic[::-1].cumsum() / toxic.sum() - FALSE_ALARM * clean[::-1].cumsum() / clean.sum())[::-1][1:]
+        return float(np.mean(((values[1:] + values[:-1]) / 2)[right >= right.max() - 1e-9]))
 
-    overall = best(held, 0.0)
-    return np.array([best(held & (langs == lang), overall) for lang in range(len(LANGUAGES) + 1)])
+    overall = best(np.full(len(logits), True), 0.0)
+    return np.array([best(langs == lang, overall) for lang in range(len(LANGUAGES) + 1)])
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_per_class: int = 3000, text: str = "text",
-                   doc_id: str = "doc_id", label: str = "toxic") -> Network:
-    """Train on at most ``max_per_class`` labelled documents of each class, drawn by a hash of their id.
+def fit_classifier(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                   label: str = "toxic") -> Network:
+    """Train on every labelled document: four fifths fit the weights, the others set the thresholds.
 
-    Only this bounded sample reaches the driver, as word buckets of whole texts.
-    Rows without a label or id are left out.
+    The others are every fifth text in the order of a hash of the ids. Rows without an id or a label of 0 or 1 are left out.
     """
     @F.arrow_udf("binary")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = WordCodes()
         for batch in batches:
-            rows = [encode(value, codes) for _, texts in byte_slices(batch, RUN_BYTES) for value in texts]
-            yield pa.array([np.int32(lang).tobytes() + words.tobytes() for words, lang in rows], pa.binary())
-
-    known = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).dropDuplicates(["_id"])
-    drawn = [known.where(F.col("_label") == value).orderBy(F.xxhash64("_id"), "_id").limit(max_per_class)
-             for value in (0, 1)]
-    rows = (docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), F.col(doc_id) == F.col("_id"))
-            .select("_id", "_label", coded(plain(text)).alias("words")).orderBy(F.xxhash64("_id"), "words"))
-    texts, marks, langs = [], [], []
-    for row in rows.toLocalIterator():
-        numbers = np.frombuffer(row.words, np.int32)
-        langs.append(numbers[0])
-        texts.append(numbers[1:].reshape(-1, 2))
-        marks.append(row._label)
-    return train(texts, np.array(marks, int), np.array(langs, int))
+            rows = []
+            for _, texts in byte_slices(batch, RUN_BYTES):
+                rows += [np.int16(lang).tobytes() + words.astype(np.int16).tobytes()
+                         for words, lang in (encode(value, codes) for value in texts)]
+                if len(codes) > 300_000:
+                    codes = WordCodes()
+            yield pa.array(rows, pa.binary())
+
+    known = (labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label"))
+             .dropDuplicates(["_id"]).where("label IN (0, 1)"))
+    copies = known.count() // TEXTS_PER_COPY + 1
+    # Dealt by a hash, so that each share holds texts of all kinds, in an order that reruns repeat.
+    mixed = F.xxhash64("_id")
+    rows = (docs.join(broadcast_if_small(known, BROADCAST_LABELS), F.col(doc_id) == F.col("_id"))
+            .select("_id", "label", coded(plain(text)).alias("_coded")).repartition(copies, mixed)
+            .sortWithinPartitions(mixed, "_coded"))
+    table, _, path = write_table(rows.select(
+        "label", (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % 5 == 4).alias("held"),
+        F.substring("_coded", 1, 2).alias("lang"), F.expr("substring(_coded, 3)").alias("words")), "texts")
+    net = train(table.where("NOT held"))
+
+    @F.arrow_udf("double")
+    def logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([net.logit(_words(words.as_buffer())) for words in batch], pa.float64())
+
+    # Hundredths are fine enough for a threshold and bound what reaches the driver.
+    held = (table.where("held").select("label", "lang", logit("words").alias("logit"))
+            .groupBy("label", "lang", F.round(F.greatest(F.least("logit", F.lit(30.0)), F.lit(-30.0)), 2).alias("logit"))
+            .count().collect())
+    net.thresholds = _thresholds(np.array([row.logit for row in held]), np.array([row.label for row in held]),
+                                 np.array([int(np.frombuffer(row.lang, np.int16)[0]) for row in held]),
+                                 np.array([row["count"] for row in held]))
+    release(docs.sparkSession, path)
+    return net
 
 
 def score_toxicity(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
