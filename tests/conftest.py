@@ -32,3 +32,16 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="trackport-test-")
+
+
+def rows_written(monkeypatch, module) -> list[tuple[str, int]]:
+    """(kind, rows) of each table that ``module`` writes on its way from now on."""
+    write, written = module.write_table, []
+
+    def counted(df, kind="round", metrics=None):
+        table, *others = write(df, kind, metrics)
+        written.append((kind, table.count()))
+        return table, *others
+
+    monkeypatch.setattr(module, "write_table", counted)
+    return written

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_written
 from trackport import jobs
+from trackport.operators import rekey
 from trackport.operators.rekey import match_rekeyed
 from trackport.sources.tables import read_table
 
@@ -55,6 +56,19 @@ def test_matches_plain_search(spark):
     assert max(row[2] for row in found) >= 1
 
 
+def test_links_of_items_found_at_once_are_not_carried_on(spark, monkeypatch):
+    items = [(f"i{n}", f"only{n}", "u") for n in range(100)] + [("a", "same", "u"), ("b", "same", "u")]
+    links = [(f"i{n}", f"i{n + 1}", "Generic") for n in range(99)] + [("a", "i1", "Generic"), ("b", "i2", "Generic")]
+    tables = [spark.createDataFrame(rows, ddl) for prefix in ("", "new") for rows, ddl in (
+        ([(prefix + i, title, user) for i, title, user in items], "id string, title string, created_by_id string"),
+        ([(prefix + a, prefix + b, kind) for a, b, kind in links],
+         "origin_id string, target_id string, liaison_type_name string"))]
+    written = rows_written(monkeypatch, rekey)
+    found = {tuple(row) for row in match_rekeyed(*tables).collect()}
+    assert found == {(f"i{n}", f"newi{n}", 0) for n in range(100)} | {("a", "newa", 1), ("b", "newb", 1)}
+    assert 0 < sum(n for kind, n in written if kind == "links") <= 4
+
+
 def test_stream_agrees_with_row_diff_at_any_split(spark, scratch):
     root, split = data_dir("odd"), f"{scratch}/tables"
     names = ("assignmentmgr_assignment", "article", "folder", "user_info")
