@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_written
 from trackport.operators import graph, profiling
 from trackport.plans import reconcile
 from trackport.sources.catalog import keyed, post_schema, pre_schema
@@ -256,3 +256,12 @@ def test_sampled_row_diff_rate_close_to_exact(spark):
         else:  # four standard errors of a sample of this size
             assert abs(r["approx_changed_share"] - f) <= max(0.02, 4 * (f * (1 - f) / r["sampled_ids"]) ** 0.5)
         assert abs(r["sampled_ids"] - 0.1 * ids[r["table_name"]]) <= 4 * (0.09 * ids[r["table_name"]]) ** 0.5
+
+
+def test_components_of_long_chains_shrink_from_round_to_round(spark, monkeypatch):
+    n = 2_000
+    pairs = spark.range(n).where("id % 1000 > 0").selectExpr("id AS src", "id - 1 AS dst")
+    written = rows_written(monkeypatch, graph)
+    found = {tuple(row) for row in graph.connected_components(pairs).collect()}
+    assert found == {(i, i // 1000 * 1000) for i in range(n)}
+    assert sum(rows for _, rows in written) <= 8 * n

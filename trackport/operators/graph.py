@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackport.operators.links import association_edges, dependency_edges
@@ -187,34 +187,52 @@ def dependency_cycles(liaison: DataFrame) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each id of the undirected pairs (src, dst) is joined to.
 
-    Minimum-label propagation with pointer shortcuts: each round every id takes
-    the smallest label among itself and its neighbours, then the label of its
-    label, which roughly halves the distance labels still have to travel.
+    Each round merges every id into the neighbour, itself included, that comes first
+    in a random order, and then into that one's choice. Pairs whose two ends merged
+    are dropped, equal ones kept once, so the rounds shrink quickly and the first
+    few do nearly all the work. Going back through the merges gives every id its
+    last one. That one stays connected: the pair that joined it to the merged id
+    still joins it to its own choice.
     """
-    both = pairs.select("src", "dst").unionByName(
-        pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = materialize(both.distinct(), "edges")
-    labels = edges.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label"))
-    edges = edges.filter(F.col("src") != F.col("dst"))
-    previous = None
     spark = pairs.sparkSession
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(column).alias("rank"), F.col(column).alias("id"))
+
+    edges, _, path = write_table(once(pairs), "edges")
+    merges, tables = [], []
     while True:
-        via = (edges.join(labels, edges.src == labels.id)
-               .select(F.col("dst").alias("id"), F.col("label")))
-        stepped = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
-        hop = stepped.select(F.col("id").alias("h_id"), F.col("label").alias("h_label"))
-        jumped = (stepped.join(hop, stepped.label == hop.h_id, "left")
-                  .select("id", F.least("label", F.coalesce("h_label", "label")).alias("label")))
-        old = labels.select(F.col("id").alias("o_id"), F.col("label").alias("old"))
-        compared = jumped.join(old, jumped.id == old.o_id, "left").select(
-            "id", "label", F.coalesce(F.col("label") != F.col("old"), F.lit(True)).alias("moved"))
-        written, stats, path = write_table(compared, "clusters",
-                                           {"moved": F.sum(F.col("moved").cast("int"))})
-        release(spark, previous)
-        previous = path
-        labels = written.select("id", "label")
-        if not stats.get("moved"):
-            return labels.withColumnRenamed("label", "component")
+        ends = edges.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
+                                              F.struct(F.col("dst").alias("id"), F.col("src").alias("other"))))
+                            .alias("end")).select("end.*")
+        first = (ends.groupBy("id").agg(F.min(ranked("other")).alias("near"))
+                 .select("id", F.least("near", ranked("id"))["id"].alias("into")))
+        after = first.select(F.col("id").alias("_via"), F.col("into").alias("_then"))
+        merged, _, merged_path = write_table(first.join(after, F.col("into") == F.col("_via"))
+                                             .select("id", F.col("_then").alias("into")), "merged")
+        merges.append(merged)
+        tables.append(merged_path)
+        for end in ("src", "dst"):
+            edges = (edges.join(merged.toDF("_id", "_into"), F.col(end) == F.col("_id"))
+                     .withColumn(end, F.col("_into")).drop("_id", "_into"))
+        edges, left, after_path = write_table(once(edges.where("src != dst")), "edges", {"n": F.count(F.lit(1))})
+        release(spark, path)
+        path = after_path
+        if not left.get("n"):
+            break
+    last = merges.pop()
+    for merged in reversed(merges):
+        last = (merged.join(last.toDF("_id", "_last"), F.col("into") == F.col("_id"), "left")
+                .select("id", F.coalesce("_last", "into").alias("into")))
+    last, _, last_path = write_table(last, "merged")
+    names = last.groupBy(F.col("into").alias("_into")).agg(F.min("id").alias("component"))
+    result = materialize(last.join(names, F.col("into") == F.col("_into")).select("id", "component"), "clusters")
+    for table in (path, last_path, *tables):
+        release(spark, table)
+    return result
 
 
 def association_components(liaison: DataFrame) -> DataFrame:
