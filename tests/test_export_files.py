@@ -13,6 +13,8 @@ from tests.fixtures import hand_tracker, with_tables
 from trackport.plans import export, files
 from trackport.plans.refresh import distinct_rows, refresh_export_files
 from trackport.plans.restore import restore_links
+from trackport.sinks.csv_files import write_named_files
+from trackport.sinks.fs import FileStore
 from trackport.sources.export_files import import_assignments, read_export_files
 from trackport.sources.tables import load_tracker
 
@@ -120,3 +122,39 @@ def test_refresh_rewrites_only_changed_files(spark, scratch):
     os.replace(os.path.join(folder, lost), os.path.join(scratch, lost))
     again = {r.file_name: r.action for r in refresh_export_files(after, folder, max_rows=200).collect()}
     assert {name for name, action in again.items() if action != "kept"} == {lost} and again[lost] == "added"
+
+
+def _lines(spark, text):
+    return spark.range(3000).select(F.concat("id", F.lit(text)).alias("line"), "id",
+                                    F.concat(F.lit("part "), F.col("id") % 300, F.lit(".csv")).alias("file_name"))
+
+
+def test_tasks_put_files_in_place_themselves(spark, scratch, monkeypatch):
+    spark.range(1).selectExpr("'old'").coalesce(1).write.text(os.path.join(scratch, "old"))
+    fs = FileStore(spark, scratch)
+    old = next(path for path in fs.list(os.path.join(scratch, "old")) if "part-" in path)
+    fs.replace(old, os.path.join(scratch, "part 7.csv"))
+    assert os.path.exists(os.path.join(scratch, ".part 7.csv.crc"))
+
+    moved = []
+    monkeypatch.setattr(FileStore, "replace", lambda self, *paths: moved.append(paths))
+    write_named_files(_lines(spark, " é"), scratch, [F.col("id")], "\r\n")
+    assert not moved
+    names = [name for name in os.listdir(scratch) if name.endswith(".csv")]
+    assert len(names) == 300
+    for name in names:
+        first = int(name.split()[1].removesuffix(".csv"))
+        with open(os.path.join(scratch, name), "rb") as file:
+            assert file.read().decode() == "".join(f"{i} é\r\n" for i in range(first, 3000, 300))
+    # The checksums that Hadoop kept of the old version are those of the new one.
+    assert spark.read.text(os.path.join(scratch, "part 7.csv")).count() == 10
+
+
+def test_other_file_systems_get_the_same_files(spark, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.files.link./data", f"file://{scratch}")
+    few = _lines(spark, "").where("id % 300 < 9")
+    write_named_files(few, "viewfs://files/data/out", [F.col("id")])
+    names = [name for name in os.listdir(os.path.join(scratch, "out")) if name.endswith(".csv")]
+    assert len(names) == 9
+    with open(os.path.join(scratch, "out", "part 7.csv")) as file:
+        assert file.read() == "".join(f"{i}\n" for i in range(7, 3000, 300))

@@ -76,19 +76,18 @@ def _quarantine(rows: DataFrame, out_dir: str, quarantine_dir: str | None) -> No
 
 
 def _write(t: Tracker, out_dir: str, max_rows: int, labels: Sequence[str], empty_as_null: bool,
-           line_sep: str, quarantine_dir: str | None) -> tuple[DataFrame, list[str]]:
+           line_sep: str, quarantine_dir: str | None) -> DataFrame:
     rows = export_rows(t).persist()
     try:
         stats = materialize(mission_stats(t), "stats")
         manifest = materialize(export_manifest(rows, stats, max_rows))
         assigned = assign_files(rows, stats, max_rows)
         order = [F.col("_kind")] + file_order()
-        written = write_named_files(file_lines(assigned, manifest, labels, empty_as_null), out_dir,
-                                    order, line_sep)
+        write_named_files(file_lines(assigned, manifest, labels, empty_as_null), out_dir, order, line_sep)
         _quarantine(rows, out_dir, quarantine_dir)
     finally:
         rows.unpersist()
-    return manifest, written
+    return manifest
 
 
 def export_csv_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_ROWS,
@@ -98,21 +97,21 @@ def export_csv_files(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_ROWS,
     Rows whose folder has no mission are never written to a file; they are
     stored as Parquet in ``quarantine_dir``, by default ``<out_dir>_quarantine``.
     """
-    manifest, _ = _write(t, out_dir, max_rows, EXPORT_LABELS, False, "\n", quarantine_dir)
-    return manifest
+    return _write(t, out_dir, max_rows, EXPORT_LABELS, False, "\n", quarantine_dir)
 
 
 def export_fixed_header_csv(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MAX_ROWS,
                             labels: Sequence[str] = FIXED_HEADER_LABELS) -> DataFrame:
     """Write the second-dialect files and return every data row read back as text."""
-    _, written = _write(t, out_dir, max_rows, labels, True, "\r\n", None)
+    manifest = _write(t, out_dir, max_rows, labels, True, "\r\n", None)
     spark = t.assignment.sparkSession
     columns = [label_column(label) for label in labels]
     schema = ", ".join(f"`{c}` string" for c in columns)
     back = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("lineSep", "\r\n").csv([literal_path(path) for path in written]))
-    return back.select(read_file_name().alias("file_name"),
-                       *[F.col(c) for c in ("assignment_id",) + tuple(c for c in EXPORT_COLUMNS[1:])])
+            .option("escape", '"').option("lineSep", "\r\n").option("pathGlobFilter", "*.csv").csv(literal_path(out_dir)))
+    # The folder may hold files of other names, which are not part of this export.
+    return (back.select(read_file_name().alias("file_name"), *EXPORT_COLUMNS)
+            .join(broadcast_if_small(manifest.select("file_name")), "file_name", "left_semi"))
 
 
 def file_row_order(t: Tracker, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

@@ -25,6 +25,11 @@ class FileStore:
     def qualify(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def local_path(self, path: str) -> str | None:
+        """``path`` as Python opens it, if it lies on a mounted file system."""
+        scheme, _, rest = self.qualify(path).partition(":")
+        return rest if scheme == "file" else None
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
