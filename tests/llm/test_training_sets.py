@@ -19,7 +19,7 @@ from trackport.llm.packing import binary_pieces, pack_documents, write_buckets
 from trackport.llm.quality_rules import score_quality
 from trackport.llm.source_mix import mix_sources, take_mix
 from trackport.llm.texts import documents
-from trackport.llm.toxicity import fit_classifier, score_toxicity
+from trackport.llm.toxicity import _parts, _summed, fit_classifier, score_toxicity
 from trackport.sources.tables import read_table
 
 
@@ -107,6 +107,16 @@ def test_toxicity_of_documents_never_trained_on(spark):
     assert score_toxicity(table(spark, ODD_TEXTS), untrained).where("predicted = 1").count() == 0
 
 
+def test_what_tasks_send_does_not_grow_with_the_texts(spark):
+    texts = spark.range(0, 500, 1, 50).selectExpr("0 AS label", "X'' AS words")
+
+    def count(batches):
+        return np.array([1, sum(batch.num_rows for batch in batches)])
+
+    assert _parts(texts, count).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert _summed(texts, count, 2).tolist() == [50, 500]
+
+
 def test_toxicity_learns_from_every_labelled_document(spark):
     # Made-up texts of one word each; each word stands in four texts, all of one class.
     rows = spark.range(32_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"),

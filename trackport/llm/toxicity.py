@@ -157,13 +157,22 @@ def _words(coded: bytes) -> np.ndarray:
     return np.frombuffer(coded, np.int16).reshape(-1, 2)
 
 
-def _summed(texts: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the rows of ``size`` numbers that ``part`` makes of each task's texts, added up in a tree."""
+def _parts(texts: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> DataFrame:
+    """The row of numbers that ``part`` makes of each partition's texts.
+
+    A core takes several partitions in turn, so what it adds up before it sends
+    anything grows with the texts, and what it sends does not.
+    """
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part(batches).astype(np.float64).tobytes()], pa.binary())], ["part"])
 
-    parts = texts.select("label", "words").mapInArrow(one, "part binary")
-    return parts.rdd.map(lambda row: np.frombuffer(row.part)).treeAggregate(np.zeros(size), add, add)
+    return (texts.select("label", "words").mapInArrow(one, "part binary")
+            .coalesce(texts.sparkSession.sparkContext.defaultParallelism))
+
+
+def _summed(texts: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the rows of ``size`` numbers that ``part`` makes of each partition's texts, added up in a tree."""
+    return _parts(texts, part).rdd.map(lambda row: np.frombuffer(row.part)).treeAggregate(np.zeros(size), add, add)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
