@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from tests.fixtures import hand_tracker, with_tables
 from trackport.plans import export, files
 from trackport.plans.refresh import distinct_rows, refresh_export_files
 from trackport.plans.restore import restore_links
-from trackport.sinks.csv_files import write_named_files
+from trackport.sinks.csv_files import csv_line, write_named_files
 from trackport.sinks.fs import FileStore
 from trackport.sources.export_files import import_assignments, read_export_files
 from trackport.sources.tables import load_tracker
@@ -95,6 +96,29 @@ def test_no_mission_id_leads_out_of_the_folder(spark, scratch):
     assert {r.file_name for r in fixed.collect()} == names
 
 
+def test_long_texts_are_shuffled_once(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for prefix, prepared in (("", lambda t: t), ("mig_", distinct_rows)):
+            export.export_rows(prepared(load_tracker(spark, data_dir("sf0.01"), prefix))).explain("formatted")
+            shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+            assert sum("description#" in columns for columns in shuffles) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_special_values_are_quoted(spark):
+    plain = ["#a", " a ", "\t", "\\", "\\n", "'", "é", "\x0b"]
+    special = ["a,b", "a\nb", "a\r\nb", "\r", '"', '"a"', 'a\\"b']
+    rows = [(value, value, 7) for value in plain + special + ["", None]]
+    values = spark.createDataFrame(rows, "first string, second string, third int")
+    columns = [F.col(c) for c in values.columns]
+    expected = plain + ['"' + value.replace('"', '""') + '"' for value in special]
+    for empty_as_null, empty in ((False, '""'), (True, "")):
+        lines = [r[0] for r in values.select(csv_line(columns, empty_as_null)).collect()]
+        assert lines == [f"{value},{value},7" for value in expected + [empty, ""]]
+
+
 def test_refresh_rewrites_only_changed_files(spark, scratch):
     before, after = (load_tracker(spark, data_dir("sf0.01"), prefix) for prefix in ("", "mig_"))
     folder, fresh = os.path.join(scratch, "kept"), os.path.join(scratch, "fresh")

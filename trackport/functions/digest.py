@@ -67,7 +67,8 @@ def row_md5(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.md5(row_text(df, columns))
 
 
-def _half(digest: Column, start: int) -> Column:
+def digest_half(digest: Column, start: int) -> Column:
+    """The 16 hex digits from ``start`` as a number, for exact sums."""
     return F.conv(F.substring(digest, start, 16), 16, 10).cast(SUM_TYPE)
 
 
@@ -75,8 +76,8 @@ def checksum_parts(digest: Column, prefix: str = "") -> list[Column]:
     """Aggregates that, together, form the multiset checksum of the digests in a group."""
     return [
         F.count(digest).alias(f"{prefix}n"),
-        F.sum(_half(digest, 1)).alias(f"{prefix}s1"),
-        F.sum(_half(digest, 17)).alias(f"{prefix}s2"),
+        F.sum(digest_half(digest, 1)).alias(f"{prefix}s1"),
+        F.sum(digest_half(digest, 17)).alias(f"{prefix}s2"),
     ]
 
 

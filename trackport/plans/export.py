@@ -10,7 +10,8 @@ Plan shape (one plan for all projects, no per-project queries):
   back on the same key, so the planner reuses one hash partitioning instead of
   reshuffling between them;
 * folder paths are resolved once per folder (pointer jumping, see
-  ``operators.hierarchy``) and joined by folder id;
+  ``operators.hierarchy``) and joined to the short headers by folder id, so the
+  assignments with their long texts are shuffled only once;
 * the user table, which does not grow with the data, is broadcast behind a
   checked bound on rows and bytes.
 """
@@ -82,11 +83,12 @@ def export_rows(t: Tracker, users: DataFrame | None = None, info: DataFrame | No
     creators = users.select(F.col("id").alias("u_id"), F.col("full_name").alias("creator"))
     info = info.withColumnRenamed("folder_id", "fi_id")
 
-    rows = (a.join(art, a.id == art.h_id, "inner")
+    heads = (art.join(info, art.folder_id == info.fi_id, "inner")
+             .join(creators, art.created_by_id == creators.u_id, "inner")
+             .select("h_id", "title", "creator", "path", "depth", "mission_id"))
+    rows = (a.join(heads, a.id == heads.h_id, "inner")
             .join(lists, a.id == lists.l_id, "left")
-            .join(names, a.id == names.assignment_id, "left")
-            .join(info, art.folder_id == info.fi_id, "inner")
-            .join(creators, art.created_by_id == creators.u_id, "inner"))
+            .join(names, a.id == names.assignment_id, "left"))
     return rows.select(
         a.id.alias("assignment_id"),
         "priority",

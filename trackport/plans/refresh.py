@@ -1,8 +1,7 @@
 """Keeping an export folder up to date: only files whose rows changed are written again.
 
-The rows of every file, old and new, are summed up in an order-free checksum of
-its row digests, all in one aggregation. A file whose checksum stays is not
-touched. Old files are never deleted: replaced ones and those that are no longer
+The digests of a file's old rows are added up and those of its new rows taken off,
+all in one aggregation. A file of which nothing is left over is not touched. Old files are never deleted: replaced ones and those that are no longer
 produced move to a subfolder that readers skip.
 """
 
@@ -14,21 +13,25 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackport.functions.digest import checksum_from_parts, conditional_checksum_parts, row_md5
+from trackport.functions.digest import digest_half
 from trackport.operators.chunking import DEFAULT_MAX_ROWS, assign_files, file_plan, mission_stats
 from trackport.operators.joins import broadcast_if_small
 from trackport.plans.export import EXPORT_COLUMNS, EXPORT_LABELS, OUTPUT_COLUMNS, export_rows
 from trackport.plans.files import file_lines, file_order
 from trackport.session import materialize
-from trackport.sinks.csv_files import RENAME_THREADS, write_named_files
+from trackport.sinks.csv_files import RENAME_THREADS, csv_line, write_named_files
 from trackport.sinks.fs import FileStore
 from trackport.sources.export_files import read_export_files
 from trackport.sources.tables import Tracker
 
 
 def distinct_rows(t: Tracker) -> Tracker:
-    """The tables with exact copies of rows counted once, links aside: they may repeat."""
-    return Tracker(t.assignment.distinct(), t.article.distinct(), t.folder.distinct(), t.user_info.distinct(), t.liaison)
+    """The tables with exact copies of rows counted once, links aside: they may repeat.
+
+    Copies share their id, so rows are brought together by id, as joins need them next.
+    """
+    once = [table.repartition("id").distinct() for table in (t.assignment, t.article)]
+    return Tracker(*once, t.folder.distinct(), t.user_info.distinct(), t.liaison)
 
 
 def compare_files(old: DataFrame, new: DataFrame, present: DataFrame, planned: DataFrame) -> DataFrame:
@@ -37,14 +40,17 @@ def compare_files(old: DataFrame, new: DataFrame, present: DataFrame, planned: D
     ``old`` and ``new`` are text rows with their file_name, ``present`` and ``planned``
     the names of all files, those without rows included.
     """
-    digests = [rows.select("file_name", row_md5(rows, list(EXPORT_COLUMNS)).alias("row_md5"), F.lit(is_old).alias("is_old"))
-               for rows, is_old in ((old, True), (new, False))]
+    line = csv_line([F.col(c) for c in EXPORT_COLUMNS])
+    digests = [rows.select("file_name", F.md5(line).alias("row_md5"), F.lit(sign).alias("sign"))
+               for rows, sign in ((old, 1), (new, -1))]
+    halves = {f"left_{i}": digest_half(F.col("row_md5"), start) for i, start in ((1, 1), (2, 17))}
     sums = digests[0].unionByName(digests[1]).groupBy("file_name").agg(
-        *conditional_checksum_parts(F.col("row_md5"), F.col("is_old"), "a_"),
-        *conditional_checksum_parts(F.col("row_md5"), ~F.col("is_old"), "b_"))
-    before, after = (checksum_from_parts(*(F.col(f"{side}_{part}") for part in ("n", "s1", "s2"))) for side in "ab")
+        F.count_if(F.col("sign") > 0).alias("a_n"), F.count_if(F.col("sign") < 0).alias("b_n"),
+        *[F.sum(F.when(F.col("sign") > 0, half).otherwise(-half)).alias(name) for name, half in halves.items()])
+    # Without rows on either side there are no sums.
+    same = F.coalesce((F.col("a_n") == F.col("b_n")) & (F.col("left_1") == 0) & (F.col("left_2") == 0), F.lit(True))
     action = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
-              .when(before.eqNullSafe(after), "kept").otherwise("replaced"))
+              .when(same, "kept").otherwise("replaced"))
 
     def rows_of(there: str, n: str):
         return F.when(F.col(there), F.coalesce(n, F.lit(0)).cast("bigint"))
