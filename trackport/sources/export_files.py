@@ -19,6 +19,9 @@ from trackport.plans.export import EXPORT_LABELS, label_column
 # No field can be this text: it stands for NULL while a line is read.
 _NULL = "\x00null\x00"
 
+# Characters that the reader buffers. Export files are many and small, and its default takes 2 MB for each.
+READ_BUFFER = 1 << 16
+
 
 def literal_path(path: str) -> str:
     """A path for Spark's readers in which brackets, stars and the like are ordinary characters."""
@@ -38,8 +41,8 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     schema = T.StructType([T.StructField(label, T.StringType()) for label in EXPORT_LABELS])
     rows = (spark.read.schema(schema)
-            .options(header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n",
-                     nullValue=_NULL, emptyValue="", mode="FAILFAST", pathGlobFilter="*.csv")
+            .options(header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n", nullValue=_NULL,
+                     emptyValue="", mode="FAILFAST", inputBufferSize=READ_BUFFER, pathGlobFilter="*.csv")
             .csv(literal_path(folder)))
     return rows.select(read_file_name().alias("file_name"),
                        *[F.col(f"`{label}`").alias(label_column(label)) for label in EXPORT_LABELS])
