@@ -31,8 +31,8 @@ from trackport.operators.chunking import (
 )
 from trackport.operators.joins import broadcast_if_small
 from trackport.plans.export import EXPORT_COLUMNS, EXPORT_LABELS, OUTPUT_COLUMNS, export_rows, label_column
-from trackport.session import materialize
-from trackport.sources.export_files import literal_path, read_file_name
+from trackport.session import materialize, release, write_table
+from trackport.sources.export_files import READ_BUFFER, literal_path, read_file_name
 from trackport.sinks.csv_files import csv_line, header_line, write_named_files
 from trackport.sources.tables import Tracker
 
@@ -77,16 +77,14 @@ def _quarantine(rows: DataFrame, out_dir: str, quarantine_dir: str | None) -> No
 
 def _write(t: Tracker, out_dir: str, max_rows: int, labels: Sequence[str], empty_as_null: bool,
            line_sep: str, quarantine_dir: str | None) -> DataFrame:
-    rows = export_rows(t).persist()
-    try:
-        stats = materialize(mission_stats(t), "stats")
-        manifest = materialize(export_manifest(rows, stats, max_rows))
-        assigned = assign_files(rows, stats, max_rows)
-        order = [F.col("_kind")] + file_order()
-        write_named_files(file_lines(assigned, manifest, labels, empty_as_null), out_dir, order, line_sep)
-        _quarantine(rows, out_dir, quarantine_dir)
-    finally:
-        rows.unpersist()
+    rows, _, stored = write_table(export_rows(t), "export")
+    stats = materialize(mission_stats(t), "stats")
+    manifest = materialize(export_manifest(rows, stats, max_rows))
+    assigned = assign_files(rows, stats, max_rows)
+    order = [F.col("_kind")] + file_order()
+    write_named_files(file_lines(assigned, manifest, labels, empty_as_null), out_dir, order, line_sep)
+    _quarantine(rows, out_dir, quarantine_dir)
+    release(rows.sparkSession, stored)
     return manifest
 
 
@@ -107,8 +105,10 @@ def export_fixed_header_csv(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MA
     spark = t.assignment.sparkSession
     columns = [label_column(label) for label in labels]
     schema = ", ".join(f"`{c}` string" for c in columns)
-    back = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("lineSep", "\r\n").option("pathGlobFilter", "*.csv").csv(literal_path(out_dir)))
+    back = (spark.read.schema(schema)
+            .options(header=True, multiLine=True, escape='"', lineSep="\r\n", inputBufferSize=READ_BUFFER,
+                     pathGlobFilter="*.csv")
+            .csv(literal_path(out_dir)))
     # The folder may hold files of other names, which are not part of this export.
     return (back.select(read_file_name().alias("file_name"), *EXPORT_COLUMNS)
             .join(broadcast_if_small(manifest.select("file_name")), "file_name", "left_semi"))

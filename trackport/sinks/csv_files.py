@@ -19,8 +19,6 @@ import uuid
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from operator import or_
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -36,20 +34,16 @@ RENAME_THREADS = 16
 CSV_SPECIAL = ',"\r\n'
 
 
-def csv_field(value: Column, empty_as_null: bool = False) -> Column:
-    """One CSV field: NULL empty; empty text '""' (or empty with ``empty_as_null``); special text quoted."""
-    s = value.cast("string")
-    quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
-    empty = F.lit("") if empty_as_null else F.lit('""')
-    special = reduce(or_, [s.contains(F.lit(mark)) for mark in CSV_SPECIAL])
-    return (F.when(s.isNull(), F.lit(""))
-             .when(s == F.lit(""), empty)
-             .when(special, quoted)
-             .otherwise(s))
-
-
 def csv_line(values: Sequence[Column], empty_as_null: bool = False) -> Column:
-    return F.concat_ws(",", *[csv_field(v, empty_as_null) for v in values])
+    """The values as one CSV line: NULL empty; empty text '""' (or empty with ``empty_as_null``); special text quoted.
+
+    Values keep their spaces. The writer also quotes a first value that starts with its
+    comment mark; the mark is a double quote, as such a value is quoted anyway.
+    """
+    fields = F.struct(*[value.cast("string").alias(f"c{i}") for i, value in enumerate(values)])
+    return F.to_csv(fields, {
+        "escape": '"', "comment": '"', "nullValue": "", "emptyValue": "" if empty_as_null else '""', "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
 
 
 def header_line(labels: Sequence[str]) -> str:
