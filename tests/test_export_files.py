@@ -65,6 +65,27 @@ def test_links_match_the_link_table(exported):
     assert {tuple(r)[:3]: r.n_links for r in restore_links(rows).collect()} == dict(expected)
 
 
+def test_repeated_entries_are_counted_without_a_shuffle_of_their_own(spark, capsys):
+    rows = spark.createDataFrame(
+        [("a", "b,c,b", None, "a,b,a")] * 2 + [("b", None, "a", "a"), ("c", None, "a,a,a", None), ("d", None, None, None)],
+        "assignment_id string, assignment_successor string, assignment_predecessor string, assignment_associations string")
+    links = restore_links(rows)
+    links.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput", capsys.readouterr().out)) == 1
+    assert {tuple(r) for r in links.collect()} == {
+        ("assignmentDependency", "a", "b", 2), ("assignmentDependency", "a", "c", 3),
+        ("Generic", "a", "a", 1), ("Generic", "a", "b", 1)}
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    for i in range(400):
+        with open(os.path.join(scratch, f"{i}.csv"), "w") as file:
+            file.write(",".join(export.EXPORT_LABELS) + f"\ntask{i}{',' * 20}\n")
+    rows = read_export_files(spark, scratch)
+    assert rows.select("assignment_id").distinct().count() == 400
+    assert rows.select(F.spark_partition_id()).distinct().count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_other_headers_are_refused(spark, scratch):
     files.export_csv_files(hand_tracker(spark), scratch)
     assert read_export_files(spark, scratch).count() == 6

@@ -32,7 +32,7 @@ from trackport.operators.chunking import (
 from trackport.operators.joins import broadcast_if_small
 from trackport.plans.export import EXPORT_COLUMNS, EXPORT_LABELS, OUTPUT_COLUMNS, export_rows, label_column
 from trackport.session import materialize, release, write_table
-from trackport.sources.export_files import READ_BUFFER, literal_path, read_file_name
+from trackport.sources.export_files import READ_BUFFER, in_fewer_tasks, literal_path, read_file_name
 from trackport.sinks.csv_files import csv_line, header_line, write_named_files
 from trackport.sources.tables import Tracker
 
@@ -110,7 +110,7 @@ def export_fixed_header_csv(t: Tracker, out_dir: str, max_rows: int = DEFAULT_MA
                      pathGlobFilter="*.csv")
             .csv(literal_path(out_dir)))
     # The folder may hold files of other names, which are not part of this export.
-    return (back.select(read_file_name().alias("file_name"), *EXPORT_COLUMNS)
+    return (in_fewer_tasks(back.select(read_file_name().alias("file_name"), *EXPORT_COLUMNS))
             .join(broadcast_if_small(manifest.select("file_name")), "file_name", "left_semi"))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackport.functions.expressions import ASSOCIATION_LINK, DEPENDENCY_LINK
@@ -18,26 +18,45 @@ def restore_links(rows: DataFrame) -> DataFrame:
     association in both ends' associations. One end may be missing from the files,
     so each end's entries are counted and the fuller end decides. An association has
     the smaller id as its origin; one of an assignment with itself is listed twice.
+
+    Repeated entries are counted within their list, and of an assignment's several
+    rows the highest count is taken. So rows need not be brought together by
+    assignment first, and only the links themselves are shuffled.
     """
     lists = {"assignment_successor": (DEPENDENCY_LINK, True), "assignment_predecessor": (DEPENDENCY_LINK, False),
              "assignment_associations": (ASSOCIATION_LINK, None)}
-    each = rows.select("assignment_id", *lists).dropDuplicates(["assignment_id"])
-    entries = each.select("assignment_id", F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(first).cast("boolean").alias("first"),
-                 F.split(column, ",").alias("others")) for column, (kind, first) in lists.items()])).alias("list"))
-    ends = entries.select("assignment_id", "list.kind", "list.first", F.explode("list.others").alias("other"))
+    each = rows.select("assignment_id", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.lit(first).cast("boolean").alias("first"), F.col(column).alias("text"))
+        for column, (kind, first) in lists.items()])).alias("list")).where("list.text IS NOT NULL")
+    ends = each.select("assignment_id", "list.kind", "list.first",
+                       F.explode(_counted(F.split("list.text", ","))).alias("entry"))
     # Whether the list belongs to the link's origin.
-    first = F.coalesce(F.col("first"), F.col("assignment_id") <= F.col("other"))
+    first = F.coalesce(F.col("first"), F.col("assignment_id") <= F.col("entry.other"))
     counted = ends.select(
         F.col("kind").alias("liaison_type_name"),
-        F.when(first, F.col("assignment_id")).otherwise(F.col("other")).alias("origin_id"),
-        F.when(first, F.col("other")).otherwise(F.col("assignment_id")).alias("target_id"), first.alias("_first"))
-    links = counted.groupBy("liaison_type_name", "origin_id", "target_id").agg(
-        F.count_if("_first").alias("_at_origin"), F.count_if(~F.col("_first")).alias("_at_target"))
+        F.when(first, F.col("assignment_id")).otherwise(F.col("entry.other")).alias("origin_id"),
+        F.when(first, F.col("entry.other")).otherwise(F.col("assignment_id")).alias("target_id"), "entry.n")
     to_itself = (F.col("liaison_type_name") == ASSOCIATION_LINK) & (F.col("origin_id") == F.col("target_id"))
-    return links.select("liaison_type_name", "origin_id", "target_id",
-                        F.when(to_itself, F.expr("_at_origin div 2"))
-                        .otherwise(F.greatest("_at_origin", "_at_target")).cast("bigint").alias("n_links"))
+    return (counted.groupBy("liaison_type_name", "origin_id", "target_id").agg(F.max("n").alias("_n"))
+            .select("liaison_type_name", "origin_id", "target_id",
+                    F.when(to_itself, F.expr("_n div 2")).otherwise(F.col("_n")).cast("bigint").alias("n_links")))
+
+
+def _counted(entries: Column) -> Column:
+    """The different texts of an array, each as (other, n) with the number of times it is there."""
+    def runs(values: Column) -> Column:
+        # Sorted, equal texts stand side by side: each run lasts until the next one starts.
+        starts = F.filter(F.sequence(F.lit(0), F.size(values) - 1),
+                          lambda i: (i == 0) | (F.get(values, i) != F.get(values, i - 1)))
+        return _with(starts, lambda at: F.transform(at, lambda i, k: F.struct(
+            F.get(values, i).alias("other"), (F.coalesce(F.get(at, k + 1), F.size(values)) - i).alias("n"))))
+
+    return _with(F.sort_array(entries), runs)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def repair_tables(pre: Mapping[str, DataFrame], post: Mapping[str, DataFrame], out_dir: str) -> DataFrame:

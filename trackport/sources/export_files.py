@@ -33,6 +33,16 @@ def read_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """The rows of many small files, read by at most as many tasks as a shuffle has partitions.
+
+    Spark counts every file as 4 MB or more. The number of tasks would grow with the
+    files, and each task writes to all partitions of the next shuffle.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+
+
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the folder's CSV files: file_name and the 21 export columns as text.
 
@@ -44,8 +54,8 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
             .options(header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n", nullValue=_NULL,
                      emptyValue="", mode="FAILFAST", inputBufferSize=READ_BUFFER, pathGlobFilter="*.csv")
             .csv(literal_path(folder)))
-    return rows.select(read_file_name().alias("file_name"),
-                       *[F.col(f"`{label}`").alias(label_column(label)) for label in EXPORT_LABELS])
+    return in_fewer_tasks(rows.select(
+        read_file_name().alias("file_name"), *[F.col(f"`{label}`").alias(label_column(label)) for label in EXPORT_LABELS]))
 
 
 def _entries(column: str) -> Column:
